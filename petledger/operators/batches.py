@@ -45,8 +45,7 @@ def accepted_files(raw: DataFrame) -> DataFrame:
     per_date = (
         raw.select("snapshot_file", parse_date(F.col("snapshot_date")).alias("snapshot_date"))
         .where(F.col("snapshot_date").isNotNull())
-        .groupBy("snapshot_file", "snapshot_date")
-        .agg()
+        .distinct()
     )
     per_file = per_date.groupBy("snapshot_file").agg(
         F.count(F.lit(1)).alias("date_count"), F.max("snapshot_date").alias("snapshot_date")
