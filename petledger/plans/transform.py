@@ -193,3 +193,14 @@ UNION ALL SELECT 'animals', count(*) FROM c
 # Reference SQL (DuckDB): the latest file's fact, the row counts of its transform, and the file choice.
 TRANSFORM_SNAPSHOT_SQL, TABLE_ROW_COUNTS_SQL = _reference_sql()
 SELECT_SNAPSHOT_SQL = "SELECT max(snapshot_file) AS snapshot_file FROM snapshot_rows"
+
+REQUIRE_COLUMNS_SQL = (
+    "SELECT c AS column_name, c IN (SELECT column_name FROM (DESCRIBE snapshot_rows)) AS present FROM unnest(["
+    + ", ".join(f"'{c}'" for c in RAW_COLUMNS)
+    + "]) AS t(c)"
+)
+
+VALIDATE_OUTPUTS_SQL = f"""
+SELECT table_name, true AS present, []::VARCHAR[] AS missing_columns, row_count
+FROM ({TABLE_ROW_COUNTS_SQL}) WHERE table_name <> 'raw'
+"""
