@@ -1,30 +1,36 @@
 """Text normalisation that matches Python's str.strip() and str.title() rules on Spark.
 
-Spark's ``trim`` removes only ASCII spaces and ``initcap`` splits words on
-spaces alone, so both are rebuilt from JVM-side regex and higher-order
-functions; no Python UDF is involved.
+Spark's one-argument ``trim`` removes only ASCII spaces and ``initcap`` splits
+words on spaces alone, so both are rebuilt from built-in functions that run in
+whole-stage generated code; no Python UDF or lambda is involved.
 """
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Every character Python's str.isspace() accepts: ASCII controls 9-13 and 28-31,
-# space, next line, no-break space, ogham space, the en quad to hair space block,
-# line and paragraph separators, narrow no-break, medium mathematical and
-# ideographic space. Zero-width characters are not included.
-WHITESPACE_CLASS = (
-    r"[\x{09}-\x{0D}\x{1C}-\x{20}\x{85}\x{A0}\x{1680}\x{2000}-\x{200A}"
-    r"\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]"
+# Every character Python's str.isspace() accepts, as code points: tab, line
+# feed, vertical tab, form feed, carriage return, the four separators
+# 0x1C-0x1F, space, next line 0x85, no-break space 0xA0, ogham space 0x1680,
+# en quad to hair space 0x2000-0x200A, line separator 0x2028, paragraph
+# separator 0x2029, narrow no-break space 0x202F, medium mathematical space
+# 0x205F and ideographic space 0x3000. Zero-width characters are not included.
+WHITESPACE_CODE_POINTS = (
+    [0x09, 0x0A, 0x0B, 0x0C, 0x0D, 0x1C, 0x1D, 0x1E, 0x1F, 0x20, 0x85, 0xA0, 0x1680]
+    + list(range(0x2000, 0x200B))
+    + [0x2028, 0x2029, 0x202F, 0x205F, 0x3000]
 )
-OUTER_WHITESPACE = rf"^{WHITESPACE_CLASS}+|{WHITESPACE_CLASS}+$"
+WHITESPACE_CHARS = "".join(chr(c) for c in WHITESPACE_CODE_POINTS)
 
-# Maximal runs of letters, or of anything else.
+# Maximal runs of letters, or of anything else (used by the DuckDB twin).
 LETTER_RUNS = r"\p{L}+|\P{L}+"
 
 
 def strip_ws(c: Column) -> Column:
-    """Remove leading and trailing Unicode white space; null stays null."""
-    return F.regexp_replace(c, OUTER_WHITESPACE, "")
+    """Remove leading and trailing Unicode white space; null stays null.
+
+    ``btrim`` with an explicit character set runs in generated code, unlike a regex.
+    """
+    return F.btrim(c, F.lit(WHITESPACE_CHARS))
 
 
 def title_case(c: Column) -> Column:
@@ -32,19 +38,19 @@ def title_case(c: Column) -> Column:
 
     Digits, spaces, hyphens and underscores separate runs, as in Python's
     ``str.title()``: 'on_hold' -> 'On_Hold', 'guinea-pig' -> 'Guinea-Pig'.
+    ``initcap`` starts a word only after a space, so a space is inserted after
+    every non-letter, ``initcap`` applied, and exactly those spaces removed
+    again (each directly follows its non-letter, so a left-to-right match
+    pairs them). Everything stays in generated code; no lambda is evaluated.
     """
-    runs = F.regexp_extract_all(c, F.lit(LETTER_RUNS), 0)
-    titled = F.array_join(F.transform(runs, lambda r: F.initcap(r)), "")
-    # Values of letters and single spaces only are titled by initcap directly,
-    # which stays inside generated code; the run split is the general path.
-    return F.when(c.isNull(), F.lit(None).cast("string")).when(
-        c.rlike(r"^\p{L}+( \p{L}+)*$"), F.initcap(c)
-    ).otherwise(titled)
+    spaced = F.regexp_replace(c, r"(\P{L})", "$1 ")
+    return F.regexp_replace(F.initcap(spaced), r"(\P{L}) ", "$1")
 
 
 def strip_ws_sql(expr: str) -> str:
     """DuckDB twin of strip_ws."""
-    return f"regexp_replace({expr}, '{OUTER_WHITESPACE}', '', 'g')"
+    chars = " || ".join(f"chr({c})" for c in WHITESPACE_CODE_POINTS)
+    return f"trim({expr}, {chars})"
 
 
 def title_case_sql(expr: str) -> str:

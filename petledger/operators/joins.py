@@ -9,15 +9,51 @@ does not land in a single task.
 
 from __future__ import annotations
 
+import weakref
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
-from petledger.session import broadcast_max_rows, salt_buckets
+from petledger.session import broadcast_max_rows, run_dir, salt_buckets
 
 _SALT = "_salt"
 
+# Proven upper bounds on row counts, recorded when a table is written (or derived
+# from one by an operation that cannot add rows), so size checks need no job.
+_ROW_BOUNDS: "weakref.WeakKeyDictionary[DataFrame, int]" = weakref.WeakKeyDictionary()
+
+
+def bound_rows(df: DataFrame, rows: int) -> DataFrame:
+    """Record that ``df`` has at most ``rows`` rows; returns ``df``."""
+    _ROW_BOUNDS[df] = rows
+    return df
+
+
+def known_rows(df: DataFrame) -> int | None:
+    return _ROW_BOUNDS.get(df)
+
+
+def write_counted(df: DataFrame, path: str, partition_by: list[str] | None = None) -> int:
+    """Overwrite ``path`` with ``df`` as Parquet and return its row count, observed during the write."""
+    seen = Observation()
+    writer = df.observe(seen, F.count(F.lit(1)).alias("rows")).write.mode("overwrite")
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    writer.parquet(path)
+    return int(seen.get["rows"])
+
+
+def materialize(df: DataFrame, label: str = "stage") -> DataFrame:
+    """Write ``df`` once to a new folder under the shared checkpoint folder and read it back.
+
+    Unlike an eager checkpoint this computes the plan once, cuts its lineage so
+    a lost executor never recomputes it, and records the row count as a bound.
+    """
+    path = run_dir(df.sparkSession, label)
+    rows = write_counted(df, path)
+    return bound_rows(df.sparkSession.read.parquet(path), rows)
+
 
 def _condition(left: DataFrame, right: DataFrame, keys: list[str], null_safe: bool) -> Column:
     parts = [
@@ -28,8 +64,15 @@ def _condition(left: DataFrame, right: DataFrame, keys: list[str], null_safe: bo
 
 
 def fits_broadcast(df: DataFrame, max_rows: int | None = None) -> bool:
-    """True when the DataFrame has at most the configured number of rows (runs a count)."""
+    """True when the DataFrame has at most the configured number of rows.
+
+    A recorded bound answers without a job; otherwise a count capped at the
+    limit runs.
+    """
     limit = broadcast_max_rows(df.sparkSession) if max_rows is None else max_rows
+    bound = known_rows(df)
+    if bound is not None and bound <= limit:
+        return True
     return df.limit(limit + 1).count() <= limit
 
 
@@ -83,16 +126,20 @@ def lookup_join(
 def number_rows(df: DataFrame, order_cols: list[str], out_col: str, start: int | Column = 1) -> DataFrame:
     """Number rows start, start+1, ... in ``order_cols`` order, without gaps.
 
-    The rows are range-partitioned and sorted within partitions, written to the
-    checkpoint folder so every later read sees the same partitions, and then
-    numbered locally; only one count per partition reaches the driver. No
-    single task ever holds all rows. ``order_cols`` must identify rows uniquely
-    for the numbering to be deterministic.
+    The rows are range-partitioned and sorted within partitions, each row is
+    tagged with its partition (ranges ascend with the partition number) and
+    its position in it, and that tagging is written once to shared storage;
+    only one count per partition reaches the driver. No single task ever holds
+    all rows. ``order_cols`` must identify rows uniquely for the numbering to
+    be deterministic.
     """
-    ordered = df.repartitionByRange(*order_cols).sortWithinPartitions(*order_cols).checkpoint(eager=True)
+    ordered = df.repartitionByRange(*order_cols).sortWithinPartitions(*order_cols)
     part = F.spark_partition_id()
-    tagged = ordered.withColumn("_part", part).withColumn(
-        "_idx", F.monotonically_increasing_id() - F.shiftleft(part.cast("long"), 33)
+    tagged = materialize(
+        ordered.withColumn("_part", part).withColumn(
+            "_idx", F.monotonically_increasing_id() - F.shiftleft(part.cast("long"), 33)
+        ),
+        "numbering",
     )
     counts = sorted((r["_part"], r["count"]) for r in tagged.groupBy("_part").count().collect())
     offsets: dict[int, int] = {}
@@ -108,6 +155,5 @@ def number_rows(df: DataFrame, order_cols: list[str], out_col: str, start: int |
     else:
         offset = F.lit(0).cast("long")
     first = start if isinstance(start, Column) else F.lit(start)
-    return tagged.withColumn(out_col, (first.cast("long") + offset + F.col("_idx")).cast("long")).drop(
-        "_part", "_idx"
-    )
+    out = tagged.withColumn(out_col, (first.cast("long") + offset + F.col("_idx")).cast("long")).drop("_part", "_idx")
+    return bound_rows(out, running)

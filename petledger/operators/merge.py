@@ -12,7 +12,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from petledger.operators.joins import lookup_join, number_rows
+from petledger.operators.joins import bound_rows, known_rows, lookup_join, number_rows
 
 _SRC = "_src_"
 
@@ -54,6 +54,8 @@ def upsert(target: DataFrame, source: DataFrame, key: str, supplied: list[str])
     distinct keys, so the target's wide rows are never shuffled for a small batch.
     """
     src = source.select(key, *[F.col(c).alias(_SRC + c) for c in supplied]).withColumn("_hit", F.lit(True))
+    if known_rows(source) is not None:
+        src = bound_rows(src, known_rows(source))
     matched = lookup_join(target, src, [key], "left")
     updated = matched.select(
         *[
@@ -62,6 +64,8 @@ def upsert(target: DataFrame, source: DataFrame, key: str, supplied: list[str])
         ]
     )
     target_keys = target.select(key).distinct()
+    if known_rows(target) is not None:
+        target_keys = bound_rows(target_keys, known_rows(target))
     new = lookup_join(source, target_keys, [key], "left_anti")
     inserted = new.select(
         *[
@@ -96,16 +100,20 @@ def new_ledger_rows(
     The k-th new file (1-based) gets loaded_at T + (k-1) seconds and load_seq
     ``first_seq + k - 1``. ``files`` holds (snapshot_file, snapshot_date).
     """
-    fresh = lookup_join(files, ledger.select("snapshot_file").distinct(), ["snapshot_file"], "left_anti")
+    recorded = ledger.select("snapshot_file")
+    if known_rows(ledger) is not None:
+        recorded = bound_rows(recorded, known_rows(ledger))
+    fresh = lookup_join(files, recorded, ["snapshot_file"], "left_anti")
     start = _as_timestamp(loaded_at, ledger)
     numbered = number_rows(fresh.select("snapshot_file", "snapshot_date"), ["snapshot_file"], "_k", 1)
     first = first_seq if isinstance(first_seq, Column) else F.lit(first_seq)
-    return numbered.select(
+    rows = numbered.select(
         "snapshot_file",
         "snapshot_date",
         F.timestamp_micros(F.unix_micros(start) + (F.col("_k") - 1) * F.lit(1_000_000)).alias("loaded_at"),
         (first.cast("long") + F.col("_k") - 1).alias("load_seq"),
     )
+    return bound_rows(rows, known_rows(numbered) or 0)
 
 
 def sequence_ledger(ledger: DataFrame) -> DataFrame:

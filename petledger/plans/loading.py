@@ -6,8 +6,9 @@ dimensions, reduce the lines to the last one per animal (file-name order, then
 line order, so the result equals loading the files one at a time), upsert
 those into the fact, write the new version, audit it, and commit its ledger
 rows last. The raw lines are scanned a fixed number of times whatever the
-number of files, and every intermediate that is read twice is checkpointed to
-shared storage rather than recomputed.
+number of files, and every intermediate that is read twice is written once to
+shared storage (with its row count, the bound for broadcast decisions) rather
+than recomputed.
 """
 
 from __future__ import annotations
@@ -24,7 +25,7 @@ from petledger.operators import clean as C
 from petledger.operators import dimensions as D
 from petledger.operators import merge as M
 from petledger.operators import quality as Q
-from petledger.operators.joins import lookup_join
+from petledger.operators.joins import bound_rows, known_rows, lookup_join, materialize
 from petledger.plans.warehouse import Warehouse
 from petledger.schema import FACT_COLUMNS
 from petledger.sources import tables as TB
@@ -67,37 +68,42 @@ def stage_load(
     Returns (version, ledger rows to commit, refused files).
     """
     current = wh.version()
-    ledger = wh.ledger()
+    ledger = materialize(wh.ledger(), "ledger")
     files = B.file_dates(raw)
-    pending = lookup_join(files, ledger.select("snapshot_file").distinct(), ["snapshot_file"], "left_anti")
-    pending = pending.checkpoint(eager=True)
+    pending = materialize(
+        lookup_join(files, ledger.select("snapshot_file"), ["snapshot_file"], "left_anti"), "pending-files"
+    )
     refused = pending.where(~F.col("accepted")).select("snapshot_file", "date_count", "null_dates")
-    accepted = pending.where(F.col("accepted")).select("snapshot_file", "snapshot_date")
+    accepted = bound_rows(pending.where(F.col("accepted")).select("snapshot_file", "snapshot_date"), known_rows(pending))
 
     next_seq = F.coalesce(ledger.select(F.max("load_seq")).scalar(), F.lit(0)) + 1
-    new_rows = M.new_ledger_rows(ledger, accepted, loaded_at, next_seq).checkpoint(eager=True)
-    if new_rows.isEmpty():
+    new_rows = M.new_ledger_rows(ledger, accepted, loaded_at, next_seq)
+    if known_rows(new_rows) == 0:
         return None
     version = current + 1
 
     lines = lookup_join(raw, accepted.select("snapshot_file"), ["snapshot_file"], "left_semi")
     clean = C.clean_lines(lines)
 
-    keys = D.seen_keys(clean).checkpoint(eager=True)
-    stored_types = wh.table("pet_types", current)
-    stored_breeds = wh.table("breeds", current)
-    types_next = D.extend_pet_types(stored_types, keys)
+    keys = materialize(D.seen_keys(clean), "natural-keys")
+    types_next = D.extend_pet_types(wh.table("pet_types", current), keys)
     wh.write_version(version, {"pet_types": types_next})
     types_next = wh.table("pet_types", version)
-    breeds_next = D.extend_breeds(stored_breeds, types_next, keys)
     wh.write_version(
-        version, {"breeds": breeds_next, "shelters": D.extend_shelters(wh.table("shelters", current), keys)}
+        version,
+        {
+            "breeds": D.extend_breeds(wh.table("breeds", current), types_next, keys),
+            "shelters": D.extend_shelters(wh.table("shelters", current), keys),
+        },
     )
     breeds_next = wh.table("breeds", version)
     shelters_next = wh.table("shelters", version)
 
-    latest = M.latest_by_load_order(clean).checkpoint(eager=True)
-    source = D.attach_warehouse_ids(latest, types_next, breeds_next, shelters_next).select(*FACT_COLUMNS)
+    latest = materialize(M.latest_by_load_order(clean), "latest-lines")
+    source = bound_rows(
+        D.attach_warehouse_ids(latest, types_next, breeds_next, shelters_next).select(*FACT_COLUMNS),
+        known_rows(latest),
+    )
     merged = M.upsert(wh.table("animals", current), source, "pet_id", FACT_COLUMNS[1:])
     wh.write_version(version, {"animals": merged})
     return version, new_rows, refused

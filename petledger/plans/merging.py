@@ -14,7 +14,7 @@ from petledger.operators import batches as B
 from petledger.operators import clean as C
 from petledger.operators import merge as M
 from petledger.operators import star as S
-from petledger.operators.joins import lookup_join
+from petledger.operators.joins import lookup_join, materialize
 from petledger.plans.cleaning import CLEAN_SNAPSHOT_SQL
 from petledger.functions import strip_ws
 from petledger.schema import FACT_COLUMNS, RAW_COLUMNS, SHELTER_KEY
@@ -50,7 +50,7 @@ def backfill_by_snapshot_date(spark: SparkSession, folder: str) -> DataFrame:
 
 def upsert(spark: SparkSession, folder: str) -> DataFrame:
     """The stored fact after merging each pet's latest line into it, ids kept."""
-    source = M.latest_by_load_order(C.clean_lines(TB.snapshot_rows(spark, folder)))
+    source = materialize(M.latest_by_load_order(C.clean_lines(TB.snapshot_rows(spark, folder))), "latest-lines")
     return M.upsert(TB.stored_animals(spark, folder), source, "pet_id", UPSERT_SUPPLIED).select(*FACT_COLUMNS)
 
 

@@ -11,6 +11,7 @@ from pyspark.sql import types as T
 
 from petledger.operators import clean as C
 from petledger.operators import star as S
+from petledger.operators.joins import materialize
 from petledger.plans.loading import select_snapshot_file
 from petledger.schema import FACT_COLUMNS, RAW_COLUMNS
 from petledger.sources import tables as TB
@@ -56,7 +57,7 @@ def transform(raw: DataFrame, out_dir: str, snapshot_file: str | None = None) ->
     """
     require_raw_columns(raw.columns)
     chosen = select_snapshot_file(raw, snapshot_file)
-    flagged = C.with_repair_flags(snapshot_lines(raw, chosen)).checkpoint(eager=True)
+    flagged = materialize(C.with_repair_flags(snapshot_lines(raw, chosen)), "clean-lines")
     repairs = Observation("repairs")
     observed = flagged.observe(
         repairs, F.count_if("rule1_fired").alias("rule1_fixes"), F.count_if("rule2_fired").alias("rule2_fills")

@@ -23,9 +23,22 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
 
+def spread(df: DataFrame, keys: list[str]) -> DataFrame:
+    """Hash-partition ``df`` on ``keys`` when its scan has fewer splits than the cluster has cores.
+
+    A table stored as one large row group is read by a single task; spreading
+    it lets the narrow cleaning work run on every core. A scan that already
+    has enough splits (any large table) is returned unchanged, with no shuffle.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    return df.repartition(cores, *keys)
+
+
 def snapshot_rows(spark: SparkSession, folder: str) -> DataFrame:
     """Raw snapshot lines: file name, line number and the 14 text fields."""
-    return read_table(spark, folder, SNAPSHOT_ROWS).select(*LINE_KEY, *RAW_COLUMNS)
+    return spread(read_table(spark, folder, SNAPSHOT_ROWS).select(*LINE_KEY, *RAW_COLUMNS), LINE_KEY)
 
 
 def loaded_snapshots(spark: SparkSession, folder: str) -> DataFrame:
