@@ -7,16 +7,23 @@ from pyspark.sql import SparkSession
 
 @pytest.fixture(scope="session")
 def data_dir() -> str:
+    """Folder holding the sf0.001, sf0.01 and sf0.1 table folders."""
     return os.environ["TEST_DATA_DIR"]
 
 
+@pytest.fixture(scope="session")
+def small_dir(data_dir) -> str:
+    return os.path.join(data_dir, "sf0.001")
+
+
 @pytest.fixture(scope="session")
 def spark():
     session = (
-        SparkSession.builder.master("local[*]")
+        SparkSession.builder.master("local[4]")
         .appName("petledger-tests")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.ui.enabled", "false")
+        .config("spark.ui.showConsoleProgress", "false")
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.sql.adaptive.enabled", "true")
         .getOrCreate()
@@ -26,3 +33,8 @@ def spark():
         session.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="petledger-test-"))
     yield session
     session.stop()
+
+
+@pytest.fixture
+def scratch():
+    return tempfile.mkdtemp(prefix="petledger-scratch-")
