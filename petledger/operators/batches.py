@@ -13,25 +13,28 @@ def file_dates(raw: DataFrame) -> DataFrame:
     """Per snapshot file: distinct non-null parsed dates, the date when single, null-dated lines.
 
     A file is accepted exactly when it carries one distinct non-null date;
-    lines with a null date do not make it invalid. Only the line key and the
-    date are shuffled, and each level aggregates map-side first.
+    lines with a null date do not make it invalid. The set of dates per file
+    is insensitive to repeated lines, so it aggregates map-side to one row per
+    (file, date) before any shuffle; only the null-dated lines are
+    deduplicated by line key to count them.
     """
-    per_line = (
-        raw.select("snapshot_file", "line_no", parse_date(F.col("snapshot_date")).alias("snapshot_date"))
-        .groupBy("snapshot_file", "line_no")
-        .agg(F.max("snapshot_date").alias("snapshot_date"))
-    )
-    per_date = per_line.groupBy("snapshot_file", "snapshot_date").agg(F.count(F.lit(1)).alias("n"))
+    dated = raw.select("snapshot_file", "line_no", parse_date(F.col("snapshot_date")).alias("snapshot_date"))
+    per_date = dated.select("snapshot_file", "snapshot_date").distinct()
     per_file = per_date.groupBy("snapshot_file").agg(
-        F.count("snapshot_date").alias("date_count"),
-        F.max("snapshot_date").alias("_date"),
-        F.coalesce(F.sum(F.when(F.col("snapshot_date").isNull(), F.col("n"))), F.lit(0)).alias("null_dates"),
+        F.count("snapshot_date").alias("date_count"), F.max("snapshot_date").alias("_date")
+    )
+    undated = (
+        dated.where(F.col("snapshot_date").isNull())
+        .select("snapshot_file", "line_no")
+        .distinct()
+        .groupBy("snapshot_file")
+        .agg(F.count(F.lit(1)).alias("null_dates"))
     )
-    return per_file.select(
+    return per_file.join(undated, "snapshot_file", "left").select(
         "snapshot_file",
         "date_count",
         F.when(F.col("date_count") == 1, F.col("_date")).alias("snapshot_date"),
-        F.col("null_dates").cast("long").alias("null_dates"),
+        F.coalesce(F.col("null_dates"), F.lit(0)).cast("long").alias("null_dates"),
         (F.col("date_count") == 1).alias("accepted"),
     )
 

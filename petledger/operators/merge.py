@@ -12,7 +12,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from petledger.operators.joins import bound_rows, known_rows, lookup_join, number_rows
+from petledger.operators.joins import bound_rows, fits_broadcast, known_rows, lookup_join, number_rows
 
 _SRC = "_src_"
 
@@ -50,23 +50,30 @@ def upsert(target: DataFrame, source: DataFrame, key: str, supplied: list[str])
     repeated target rows stay repeated; target columns that are not supplied
     keep their values, and are null on inserted rows. Matching rows are found
     with a lookup join of the target against the source (broadcast when the
-    source is small), and new keys by an anti join against the target's
-    distinct keys, so the target's wide rows are never shuffled for a small batch.
+    source is small), and new keys by an anti join against the target keys
+    the batch shares, so the target is never shuffled for a small batch.
     """
     src = source.select(key, *[F.col(c).alias(_SRC + c) for c in supplied]).withColumn("_hit", F.lit(True))
     if known_rows(source) is not None:
         src = bound_rows(src, known_rows(source))
-    matched = lookup_join(target, src, [key], "left")
+    if fits_broadcast(src):
+        # Small batch: the target is only scanned, never shuffled. The keys it
+        # shares with the batch are at most the batch's size.
+        matched = lookup_join(target, src, [key], "left")
+        shared = bound_rows(
+            lookup_join(target.select(key), src.select(key), [key], "left_semi").distinct(), known_rows(src) or 0
+        )
+        new = lookup_join(source, shared, [key], "left_anti")
+    else:
+        # Batch and target of similar size: one shuffle of each side on the key.
+        matched = lookup_join(target, src, [key], "left", fallback="shuffle")
+        new = lookup_join(source, target.select(key).distinct(), [key], "left_anti", fallback="shuffle")
     updated = matched.select(
         *[
             F.when(F.col("_hit"), F.col(_SRC + c)).otherwise(F.col(c)).alias(c) if c in supplied else F.col(c)
             for c in target.columns
         ]
     )
-    target_keys = target.select(key).distinct()
-    if known_rows(target) is not None:
-        target_keys = bound_rows(target_keys, known_rows(target))
-    new = lookup_join(source, target_keys, [key], "left_anti")
     inserted = new.select(
         *[
             F.col(c) if c in supplied or c == key else F.lit(None).cast(target.schema[c].dataType).alias(c)

@@ -62,7 +62,15 @@ def test_latest_by_load_order_and_by_date(spark):
     assert by_date[pet(2)]["snapshot_file"] == FILE_D
 
 
-def test_upsert_overwrites_with_nulls_keeps_repeats_and_inserts(spark):
+@pytest.fixture(params=["broadcast", "shuffle"])
+def join_mode(request, spark):
+    if request.param == "shuffle":
+        spark.conf.set(BROADCAST_MAX_ROWS_KEY, "0")
+    yield request.param
+    spark.conf.unset(BROADCAST_MAX_ROWS_KEY)
+
+
+def test_upsert_overwrites_with_nulls_keeps_repeats_and_inserts(spark, join_mode):
     target = spark.createDataFrame(
         [
             (pet(1), "Old", 3, "Male", "Small", "Available", None, None, "t1", "b1", "s1", dt.date(2024, 3, 1), FILE_A),
