@@ -10,10 +10,10 @@ from petledger.operators.joins import lookup_join
 from petledger.operators.clean import clean_lines
 
 
-def _listed(raw: DataFrame) -> DataFrame:
-    """(snapshot_date, pet_id) of cleaned lines of accepted files, both present."""
+def _listed(raw: DataFrame, *extra: str) -> DataFrame:
+    """(snapshot_date, pet_id, extra...) of cleaned lines of accepted files, date and pet present."""
     accepted = lookup_join(raw, accepted_files(raw).select("snapshot_file"), ["snapshot_file"], "left_semi")
-    clean = clean_lines(accepted).select("snapshot_date", "pet_id")
+    clean = clean_lines(accepted).select("snapshot_date", "pet_id", *extra)
     return clean.where(F.col("snapshot_date").isNotNull() & F.col("pet_id").isNotNull() & (F.col("pet_id") != ""))
 
 
@@ -31,3 +31,19 @@ def approx_animals_by_day(raw: DataFrame, relative_sd: float = 0.01) -> DataFram
     return _listed(raw).groupBy("snapshot_date").agg(
         F.approx_count_distinct("pet_id", relative_sd).cast("double").alias("approx_animals")
     )
+
+
+def animals_by_shelter_by_day(raw: DataFrame) -> DataFrame:
+    """Distinct animals listed per snapshot date and shelter name, and how many of them read 'Adopted'.
+
+    Unlike the trend views over the fact, which keep one current row per
+    animal, this counts an animal on every date a file lists it. Lines without
+    a shelter name are left out; shelters of one name in several cities merge.
+    """
+    listed = _listed(raw, "shelter_name", "status").where(F.col("shelter_name").isNotNull())
+    per_animal = listed.groupBy("snapshot_date", "shelter_name", "pet_id").agg(
+        F.max(F.col("status").eqNullSafe("Adopted").cast("int")).alias("_adopted")
+    )
+    return per_animal.groupBy("snapshot_date", "shelter_name").agg(
+        F.count(F.lit(1)).alias("animals"), F.sum("_adopted").cast("long").alias("adopted_animals")
+    )

@@ -89,7 +89,8 @@ def insert_if_absent(target: DataFrame, source: DataFrame, key: str) -> DataFram
     return target.unionByName(fresh.select(*target.columns))
 
 
-def _as_timestamp(value: Column | dt.datetime | None, ledger: DataFrame) -> Column:
+def load_time(value: Column | dt.datetime | None, ledger: DataFrame) -> Column:
+    """The load time to stamp: ``value``, or one second after the ledger's latest load."""
     if isinstance(value, Column):
         return value
     if isinstance(value, dt.datetime):
@@ -111,7 +112,7 @@ def new_ledger_rows(
     if known_rows(ledger) is not None:
         recorded = bound_rows(recorded, known_rows(ledger))
     fresh = lookup_join(files, recorded, ["snapshot_file"], "left_anti")
-    start = _as_timestamp(loaded_at, ledger)
+    start = load_time(loaded_at, ledger)
     numbered = number_rows(fresh.select("snapshot_file", "snapshot_date"), ["snapshot_file"], "_k", 1)
     first = first_seq if isinstance(first_seq, Column) else F.lit(first_seq)
     rows = numbered.select(

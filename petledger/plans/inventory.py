@@ -20,6 +20,11 @@ def approx_snapshot_animals_by_day(spark: SparkSession, folder: str) -> DataFram
     return I.approx_animals_by_day(snapshot_rows(spark, folder))
 
 
+def shelter_animals_by_day(spark: SparkSession, folder: str) -> DataFrame:
+    """Distinct animals listed per snapshot date and shelter name, with how many read 'Adopted'."""
+    return I.animals_by_shelter_by_day(snapshot_rows(spark, folder))
+
+
 # Reference SQL (DuckDB): exact distinct animals per date over accepted files.
 SNAPSHOT_ANIMALS_BY_DAY_SQL = f"""
 SELECT snapshot_date, count(DISTINCT pet_id) AS animals
@@ -28,3 +33,15 @@ WHERE snapshot_file IN (SELECT snapshot_file FROM ({_ACCEPTED}))
   AND snapshot_date IS NOT NULL AND pet_id IS NOT NULL AND pet_id <> ''
 GROUP BY snapshot_date
 """
+
+SHELTER_ANIMALS_BY_DAY_SQL = f"""
+SELECT snapshot_date, shelter_name, count(*) AS animals, sum(adopted)::BIGINT AS adopted_animals
+FROM (
+  SELECT snapshot_date, shelter_name, pet_id, max(CASE WHEN status = 'Adopted' THEN 1 ELSE 0 END) AS adopted
+  FROM ({CLEAN_SNAPSHOT_SQL})
+  WHERE snapshot_file IN (SELECT snapshot_file FROM ({_ACCEPTED}))
+    AND snapshot_date IS NOT NULL AND pet_id IS NOT NULL AND pet_id <> '' AND shelter_name IS NOT NULL
+  GROUP BY snapshot_date, shelter_name, pet_id
+)
+GROUP BY snapshot_date, shelter_name
+"""

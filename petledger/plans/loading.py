@@ -43,10 +43,7 @@ class LoadResult:
     loaded: DataFrame
     refused: DataFrame
     audit: list = field(default_factory=list)
-
-    @property
-    def committed(self) -> bool:
-        return bool(self.audit)
+    committed: bool = False
 
 
 def warehouse_tables(wh: Warehouse, version: int | None = None) -> dict[str, DataFrame]:
@@ -133,7 +130,7 @@ def load(
     n_refused = refused.count()
     if n_refused:
         log.warning("refused %d snapshot file(s) without exactly one snapshot date", n_refused)
-    return LoadResult(version, new_rows, refused, report)
+    return LoadResult(version, new_rows, refused, report, committed=True)
 
 
 def stored_warehouse(spark: SparkSession, folder: str, root: str) -> Warehouse:

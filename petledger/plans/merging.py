@@ -60,7 +60,7 @@ def insert_if_absent(spark: SparkSession, folder: str, loaded_at: dt.datetime |
     Without ``loaded_at`` the stamp is one second after the latest recorded load.
     """
     ledger = TB.loaded_snapshots(spark, folder)
-    stamp = M._as_timestamp(loaded_at, ledger)
+    stamp = M.load_time(loaded_at, ledger)
     files = B.accepted_files(TB.snapshot_rows(spark, folder)).withColumn("loaded_at", stamp)
     return M.insert_if_absent(ledger, files, "snapshot_file")
 
