@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from petledger.functions import UUID_PATTERN
-from petledger.operators.joins import lookup_join
+from petledger.operators.joins import bound_rows, known_rows, lookup_join
 
 OUT = ["table_name", "column_name", "violations"]
 
@@ -47,6 +47,8 @@ def foreign_key_violations(table: str, child: DataFrame, column: str, parent: Da
     """Child rows whose non-null id matches no parent key; repeated rows count each time."""
     per_id = child.where(F.col(column).isNotNull()).groupBy(column).agg(F.count(F.lit(1)).alias("n"))
     keys = parent.select(F.col(parent_key).alias(column)).where(F.col(column).isNotNull()).distinct()
+    if known_rows(parent) is not None:
+        keys = bound_rows(keys, known_rows(parent))
     orphans = lookup_join(per_id, keys, [column], "left_anti")
     return _unpivot(orphans.agg(F.coalesce(F.sum("n"), F.lit(0)).alias(column)), table)
 
