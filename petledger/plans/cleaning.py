@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from petledger.functions.parse import parse_date_sql, parse_int_sql
 from petledger.functions.text import strip_ws_sql, title_case_sql

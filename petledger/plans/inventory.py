@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from petledger.operators import inventory as I
 from petledger.plans.cleaning import CLEAN_SNAPSHOT_SQL
-from petledger.plans.merging import _ACCEPTED
+from petledger.plans.merging import ACCEPTED_FILES_SQL
 from petledger.sources.tables import snapshot_rows
 
 
@@ -29,7 +29,7 @@ def shelter_animals_by_day(spark: SparkSession, folder: str) -> DataFrame:
 SNAPSHOT_ANIMALS_BY_DAY_SQL = f"""
 SELECT snapshot_date, count(DISTINCT pet_id) AS animals
 FROM ({CLEAN_SNAPSHOT_SQL})
-WHERE snapshot_file IN (SELECT snapshot_file FROM ({_ACCEPTED}))
+WHERE snapshot_file IN (SELECT snapshot_file FROM ({ACCEPTED_FILES_SQL}))
   AND snapshot_date IS NOT NULL AND pet_id IS NOT NULL AND pet_id <> ''
 GROUP BY snapshot_date
 """
@@ -39,7 +39,7 @@ SELECT snapshot_date, shelter_name, count(*) AS animals, sum(adopted)::BIGINT AS
 FROM (
   SELECT snapshot_date, shelter_name, pet_id, max(CASE WHEN status = 'Adopted' THEN 1 ELSE 0 END) AS adopted
   FROM ({CLEAN_SNAPSHOT_SQL})
-  WHERE snapshot_file IN (SELECT snapshot_file FROM ({_ACCEPTED}))
+  WHERE snapshot_file IN (SELECT snapshot_file FROM ({ACCEPTED_FILES_SQL}))
     AND snapshot_date IS NOT NULL AND pet_id IS NOT NULL AND pet_id <> '' AND shelter_name IS NOT NULL
   GROUP BY snapshot_date, shelter_name, pet_id
 )

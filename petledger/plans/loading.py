@@ -205,13 +205,13 @@ def latest_adoptions_after_backfill(spark: SparkSession, folder: str, root: str
 def _load_sql(file_filter: str) -> str:
     from petledger.functions.keys import surrogate_id_sql
     from petledger.plans.cleaning import CLEAN_SNAPSHOT_SQL
-    from petledger.plans.merging import _ACCEPTED
+    from petledger.plans.merging import ACCEPTED_FILES_SQL
 
     cols = ", ".join(FACT_COLUMNS)
     return f"""
 WITH clean AS ({CLEAN_SNAPSHOT_SQL}),
 pending AS (
-  SELECT snapshot_file FROM ({_ACCEPTED})
+  SELECT snapshot_file FROM ({ACCEPTED_FILES_SQL})
   WHERE snapshot_file NOT IN (SELECT snapshot_file FROM loaded_snapshots) AND {file_filter}
 ),
 lines AS (SELECT * FROM clean WHERE snapshot_file IN (SELECT snapshot_file FROM pending)),

@@ -7,8 +7,9 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from petledger.functions.parse import parse_date_sql
+from petledger.functions import strip_ws
 from petledger.functions.keys import surrogate_id_sql
+from petledger.functions.parse import parse_date_sql
 from petledger.functions.text import strip_ws_sql
 from petledger.operators import batches as B
 from petledger.operators import clean as C
@@ -16,7 +17,6 @@ from petledger.operators import merge as M
 from petledger.operators import star as S
 from petledger.operators.joins import lookup_join, materialize
 from petledger.plans.cleaning import CLEAN_SNAPSHOT_SQL
-from petledger.functions import strip_ws
 from petledger.schema import FACT_COLUMNS, RAW_COLUMNS, SHELTER_KEY
 from petledger.sources import tables as TB
 
@@ -84,9 +84,10 @@ def extend_dim_shelters(spark: SparkSession, folder: str) -> DataFrame:
     return stored.unionByName(fresh.select(*SHELTER_KEY, S.shelter_id_of().alias("shelter_id")))
 
 
-_FILE_DATES = f"SELECT DISTINCT snapshot_file, line_no, {parse_date_sql('snapshot_date')} AS d FROM snapshot_rows"
-_ACCEPTED = f"""
-SELECT snapshot_file, max(d) AS snapshot_date FROM ({_FILE_DATES})
+# Reference SQL fragments: the parsed date of every distinct line, and the accepted files with their date.
+LINE_DATES_SQL = f"SELECT DISTINCT snapshot_file, line_no, {parse_date_sql('snapshot_date')} AS d FROM snapshot_rows"
+ACCEPTED_FILES_SQL = f"""
+SELECT snapshot_file, max(d) AS snapshot_date FROM ({LINE_DATES_SQL})
 WHERE d IS NOT NULL GROUP BY snapshot_file HAVING count(DISTINCT d) = 1
 """
 _NEXT_STAMP = "((SELECT max(loaded_at) FROM loaded_snapshots) + INTERVAL 1 SECOND)"
@@ -102,7 +103,7 @@ REQUIRE_SINGLE_SNAPSHOT_SQL = f"""
 SELECT snapshot_file, count(DISTINCT d) AS date_count,
        CASE WHEN count(DISTINCT d) = 1 THEN max(d) END AS snapshot_date,
        count_if(d IS NULL) AS null_dates, count(DISTINCT d) = 1 AS accepted
-FROM ({_FILE_DATES}) GROUP BY snapshot_file
+FROM ({LINE_DATES_SQL}) GROUP BY snapshot_file
 """
 
 SKIP_LOADED_FILES_SQL = """
@@ -133,7 +134,7 @@ FROM src s WHERE NOT EXISTS (SELECT 1 FROM stored_animals t WHERE t.pet_id = s.p
 INSERT_IF_ABSENT_SQL = f"""
 SELECT snapshot_file, snapshot_date, loaded_at FROM loaded_snapshots
 UNION ALL
-SELECT snapshot_file, snapshot_date, {_NEXT_STAMP} FROM ({_ACCEPTED})
+SELECT snapshot_file, snapshot_date, {_NEXT_STAMP} FROM ({ACCEPTED_FILES_SQL})
 WHERE snapshot_file NOT IN (SELECT snapshot_file FROM loaded_snapshots)
 """
 
@@ -144,7 +145,7 @@ WITH existing AS (
   FROM loaded_snapshots
 ), fresh AS (
   SELECT snapshot_file, snapshot_date, row_number() OVER (ORDER BY snapshot_file) AS k
-  FROM ({_ACCEPTED}) WHERE snapshot_file NOT IN (SELECT snapshot_file FROM loaded_snapshots)
+  FROM ({ACCEPTED_FILES_SQL}) WHERE snapshot_file NOT IN (SELECT snapshot_file FROM loaded_snapshots)
 )
 SELECT * FROM existing
 UNION ALL

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from petledger.functions.keys import surrogate_id_sql
 from petledger.operators import clean as C
