@@ -26,7 +26,7 @@ from petledger.operators import dimensions as D
 from petledger.operators import merge as M
 from petledger.operators import quality as Q
 from petledger.operators.joins import bound_rows, known_rows, lookup_join, materialize
-from petledger.plans.warehouse import Warehouse
+from petledger.plans.warehouse import Warehouse, partition_value
 from petledger.schema import FACT_COLUMNS
 from petledger.sources import tables as TB
 
@@ -101,8 +101,19 @@ def stage_load(
         D.attach_warehouse_ids(latest, types_next, breeds_next, shelters_next).select(*FACT_COLUMNS),
         known_rows(latest),
     )
-    merged = M.upsert(wh.table("animals", current), source, "pet_id", FACT_COLUMNS[1:])
-    wh.write_version(version, {"animals": merged})
+    # Only the date partitions the batch's animals leave or enter change; the
+    # set of dates is bounded by the calendar, so it is collected to plan the write.
+    target = wh.animals(current)
+    batch_keys = bound_rows(latest.select("pet_id"), known_rows(latest))
+    leaving = lookup_join(target.select("pet_id", "snapshot_date"), batch_keys, ["pet_id"], "left_semi")
+    entering = latest.select("snapshot_date")
+    days = {r[0] for r in leaving.select("snapshot_date").union(entering).distinct().collect()}
+    dated = [d for d in days if d is not None]
+    touched = F.col("snapshot_date").isin(dated) if dated else F.lit(False)
+    if None in days:
+        touched = touched | F.col("snapshot_date").isNull()
+    merged = M.upsert(target.where(touched), source, "pet_id", FACT_COLUMNS[1:])
+    wh.write_fact(version, merged, {partition_value(d) for d in days}, current)
     return version, new_rows, refused
 
 
