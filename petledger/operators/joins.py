@@ -4,7 +4,8 @@ A lookup side (a dimension, a file list) is broadcast only after counting it
 against ``petledger.broadcast.maxRows``. Beyond that bound the join becomes a
 shuffle join in which the big side is spread over salt buckets and the lookup
 side is copied once per bucket, so a key holding a large share of the rows
-does not land in a single task.
+does not land in a single task. The salt is derived from each row's values,
+never from its position, so retried tasks reproduce it exactly.
 """
 
 from __future__ import annotations
@@ -110,8 +111,9 @@ def lookup_join(
         joined = df.join(right, cond, how)
     else:
         buckets = salt_buckets(df.sparkSession)
-        # Round-robin salt within each input partition spreads a hot key evenly.
-        left = df.withColumn(_SALT, F.pmod(F.monotonically_increasing_id(), F.lit(buckets)))
+        # The salt is a hash of the whole row, so a hot key's distinct rows spread
+        # over the buckets and a retried task assigns every row the same bucket.
+        left = df.withColumn(_SALT, F.pmod(F.xxhash64(*[F.col(c) for c in df.columns]), F.lit(buckets)))
         right = lookup.select(
             *[F.col(k).alias(f"_r_{k}") for k in keys],
             *extra,
