@@ -61,10 +61,38 @@ def uuid_format_violations(table: str, df: DataFrame, columns: list[str]) -> Dat
     )
 
 
-def check_primary_key(tables: dict[str, DataFrame], names: dict[str, str]) -> DataFrame:
-    """``tables`` by role (pet_types, breeds, shelters, animals, ledger); ``names`` gives reported names."""
+def shared_key_rows(df: DataFrame, key: str, keys: DataFrame | None = None) -> DataFrame:
+    """One-row count of rows whose key is shared with another row, over the keys in ``keys`` only."""
+    rows = df.select(key) if keys is None else lookup_join(df.select(key), keys, [key], "left_semi")
+    groups = rows.groupBy(key).agg(F.count(F.lit(1)).alias("n"))
+    return groups.agg(F.coalesce(F.sum(F.when(F.col("n") > 1, F.col("n"))), F.lit(0)).cast("long").alias("n"))
+
+
+def incremental_key_violations(
+    previous: int, before: DataFrame, after: DataFrame, changed_keys: DataFrame, key: str
+) -> int:
+    """Primary-key violations of ``after`` from those of ``before`` and the keys whose rows changed.
+
+    A key none of whose rows changed keeps its contribution, so only the rows
+    of changed keys are grouped: the count moves by their contribution after
+    minus their contribution before. Null keys must not be among the changes.
+    """
+    old = shared_key_rows(before, key, changed_keys).first()["n"]
+    new = shared_key_rows(after, key, changed_keys).first()["n"]
+    return previous - old + new
+
+
+def check_primary_key(
+    tables: dict[str, DataFrame], names: dict[str, str], known: dict[str, DataFrame] | None = None
+) -> DataFrame:
+    """``tables`` by role (pet_types, breeds, shelters, animals, ledger); ``names`` gives reported names.
+
+    ``known`` supplies already computed rows for some roles (for example an
+    incrementally maintained fact key count).
+    """
     keys = [("pet_types", "type_id"), ("breeds", "breed_id"), ("shelters", "shelter_id"), ("animals", "pet_id"), ("ledger", "snapshot_file")]
-    return _union([primary_key_violations(names[r], tables[r], k) for r, k in keys])
+    known = known or {}
+    return _union([known[r] if r in known else primary_key_violations(names[r], tables[r], k) for r, k in keys])
 
 
 def check_not_null(tables: dict[str, DataFrame], names: dict[str, str]) -> DataFrame:
@@ -94,10 +122,10 @@ def check_uuid_format(tables: dict[str, DataFrame], names: dict[str, str]) -> Da
     return _union([uuid_format_violations(names[r], tables[r], cols) for r, cols in columns])
 
 
-def audit(tables: dict[str, DataFrame], names: dict[str, str]) -> DataFrame:
+def audit(tables: dict[str, DataFrame], names: dict[str, str], known_keys: dict[str, DataFrame] | None = None) -> DataFrame:
     """All four checks as (check_name, table_name, column_name, violations)."""
     parts = [
-        ("primary_key", check_primary_key),
+        ("primary_key", lambda t, n: check_primary_key(t, n, known_keys)),
         ("not_null", check_not_null),
         ("foreign_key", check_foreign_keys),
         ("uuid_format", check_uuid_format),

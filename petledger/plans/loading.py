@@ -62,7 +62,8 @@ def stage_load(
 ) -> tuple[int, DataFrame, DataFrame] | None:
     """Write the next version's tables without committing it; None when there is nothing to load.
 
-    Returns (version, ledger rows to commit, refused files).
+    Returns (version, ledger rows to commit, refused files, predicate of the
+    rewritten fact partitions).
     """
     current = wh.version()
     ledger = materialize(wh.ledger(), "ledger")
@@ -114,7 +115,7 @@ def stage_load(
         touched = touched | F.col("snapshot_date").isNull()
     merged = M.upsert(target.where(touched), source, "pet_id", FACT_COLUMNS[1:])
     wh.write_fact(version, merged, {partition_value(d) for d in days}, current)
-    return version, new_rows, refused
+    return version, new_rows, refused, touched
 
 
 def load(
@@ -130,13 +131,29 @@ def load(
     if staged is None:
         empty = wh.ledger().limit(0)
         return LoadResult(wh.version(), empty, B.file_dates(raw).limit(0), [])
-    version, new_rows, refused = staged
+    version, new_rows, refused, touched = staged
     tables = warehouse_tables(wh, version)
     tables["ledger"] = wh.ledger().unionByName(new_rows)
-    report = Q.audit(tables, WAREHOUSE_NAMES).collect()
+    before = wh.audit_of(version - 1)
+    known = {}
+    if before is not None:
+        # Only fact keys with rows in the rewritten partitions can change the key check.
+        previous = next(r["violations"] for r in before if r["check_name"] == "primary_key" and r["column_name"] == "pet_id")
+        old_fact = wh.animals(version - 1)
+        changed = materialize(
+            old_fact.where(touched).select("pet_id").union(tables["animals"].where(touched).select("pet_id")).distinct(),
+            "changed-keys",
+        )
+        count = Q.incremental_key_violations(previous, old_fact, tables["animals"], changed, "pet_id")
+        known["animals"] = wh.spark.createDataFrame(
+            [(WAREHOUSE_NAMES["animals"], "pet_id", count)], "table_name string, column_name string, violations bigint"
+        )
+    report = [r.asDict() for r in Q.audit(tables, WAREHOUSE_NAMES, known).collect()]
     if gate:
-        before = Q.audit(warehouse_tables(wh, version - 1), WAREHOUSE_NAMES).collect()
+        if before is None:
+            before = [r.asDict() for r in Q.audit(warehouse_tables(wh, version - 1), WAREHOUSE_NAMES).collect()]
         Q.enforce(report, {(r["check_name"], r["table_name"], r["column_name"]): r["violations"] for r in before})
+    wh.save_audit(version, report)
     wh.commit(version, new_rows)
     n_refused = refused.count()
     if n_refused:
