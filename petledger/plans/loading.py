@@ -66,7 +66,9 @@ def stage_load(
     rewritten fact partitions).
     """
     current = wh.version()
-    ledger = materialize(wh.ledger(), "ledger")
+    # The committed ledger is a plain scan with no lineage to cut; its count is the bound.
+    ledger = wh.ledger()
+    ledger = bound_rows(ledger, ledger.count())
     files = B.file_dates(raw)
     pending = materialize(
         lookup_join(files, ledger.select("snapshot_file"), ["snapshot_file"], "left_anti"), "pending-files"
