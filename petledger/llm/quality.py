@@ -13,8 +13,9 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from petledger.llm.text import indexes, let, read_table, words
+from petledger.llm.text import let, read_table, words
 
+#: Words in a window; a power of two.
 WINDOW = 8
 
 
@@ -55,7 +56,11 @@ def _repeated_words(hashes: Column) -> Column:
             lambda a: a["n"],
         )
 
-    windows = F.transform(indexes(F.size(hashes) - (WINDOW - 1)), lambda i: F.xxhash64(F.slice(hashes, i + 1, WINDOW)))
+    windows, width = hashes, 1
+    while width < WINDOW:  # two neighbouring windows make one of twice the width
+        windows = let(windows, lambda w, step=width: F.transform(w, lambda x, i: F.xxhash64(x, F.get(w, i + step))))
+        width *= 2
+    windows = F.slice(windows, 1, F.greatest(F.size(hashes) - (WINDOW - 1), F.lit(0)))
     placed = lambda w: F.sort_array(F.transform(w, lambda h, i: F.struct(h.alias("h"), i.alias("i"))))
     return let(
         windows, lambda w: F.when(F.size(F.array_distinct(w)) == F.size(w), 0).otherwise(let(placed(w), covered))
