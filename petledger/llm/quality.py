@@ -56,10 +56,13 @@ def _repeated_words(hashes: Column) -> Column:
             lambda a: a["n"],
         )
 
+    def widened(windows: Column, by: int) -> Column:
+        """Each window joined to the one that starts where it ends."""
+        return let(windows, lambda w: F.transform(w, lambda x, i: F.xxhash64(x, F.get(w, i + by))))
+
     windows, width = hashes, 1
-    while width < WINDOW:  # two neighbouring windows make one of twice the width
-        windows = let(windows, lambda w, step=width: F.transform(w, lambda x, i: F.xxhash64(x, F.get(w, i + step))))
-        width *= 2
+    while width < WINDOW:
+        windows, width = widened(windows, width), 2 * width
     windows = F.slice(windows, 1, F.greatest(F.size(hashes) - (WINDOW - 1), F.lit(0)))
     placed = lambda w: F.sort_array(F.transform(w, lambda h, i: F.struct(h.alias("h"), i.alias("i"))))
     return let(
