@@ -7,9 +7,11 @@ the shared checkpoint folder and read back, so a failure costs one stage.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 
-from petledger.llm import quality, simhash
+from petledger.llm import packing, private_data, quality, repeats, simhash
 from petledger.llm.text import read_table
 from petledger.operators.joins import materialize
 
@@ -20,13 +22,31 @@ def quality_rules(spark: SparkSession, docs: DataFrame, folder: str) -> DataFram
 
 
 def near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """One document of each group whose SimHash fingerprints lie close together."""
+    """One document of each group whose fingerprints lie close together."""
     return simhash.keep_one_each(docs)
 
 
+def repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
+    """All documents, without the passages that an earlier one holds."""
+    return repeats.remove_repeats(docs)
+
+
+def personal_data(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
+    """All documents, with personal data replaced by its kind."""
+    return private_data.redact(docs)
+
+
+def packed_sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
+    """The documents' token ids, in pieces packed into sequences."""
+    return packing.pack(docs, os.path.join(os.environ["TOKENIZER_DIR"], packing.TOKENIZER))
+
+
 STAGES = [
     ("quality_rules", quality_rules),
     ("near_duplicates", near_duplicates),
+    ("repeated_passages", repeated_passages),
+    ("personal_data", personal_data),
+    ("packed_sequences", packed_sequences),
 ]
 
 

@@ -25,6 +25,8 @@ from tokenizers import Tokenizer
 
 from petledger.llm.text import read_table
 
+#: The tokenizer's file in the folder of tokenizers.
+TOKENIZER = "byte_bpe_50k.json"
 ROOM = 2048
 END_ID = 1
 ID_BYTES = 4
@@ -148,7 +150,7 @@ def _frame(rows: list[tuple]) -> pd.DataFrame:
 
 def documents_packed(spark: SparkSession, folder: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Every document's pieces in sequences of 2048 tokens, with a checksum of each piece's ids."""
-    file = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    file = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER)
     pieces = pack(read_table(spark, folder, "documents"), file)
     return pieces.select(
         "doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset"

@@ -115,6 +115,12 @@ def fails(policy: str) -> Column:
     return F.col("failures").bitwiseAND(F.lit(mask(policy)).cast("long")) != 0
 
 
+def keep_good(docs: DataFrame, policy: str = "standard") -> DataFrame:
+    """The rows of ``docs`` that pass the policy, with their columns as they were."""
+    text = docs.select(F.struct(*docs.columns).alias("_row"), "text")
+    return judge(text).where(~fails(policy)).select("_row.*")
+
+
 def ablations(ledger: DataFrame, policy: str) -> DataFrame:
     """(rule, failed, only): documents that fail each rule of the policy, and those that no other rule would reject.
 

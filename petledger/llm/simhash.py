@@ -135,6 +135,18 @@ def group_near_duplicates(
     return rows.join(grouped.drop("first").join(names, "group"), "fingerprint").select(key, "fingerprint", "group", "component_id")
 
 
+def keep_one_each(docs: DataFrame, key: str = "doc_id") -> DataFrame:
+    """``docs`` with one document of each group of near-duplicates, that of the smallest ``key``.
+
+    Rows that share a key are one document: they stay if any of them is its
+    group's first, and of rows that also share their text one stays. Rows with
+    a null key only lose such copies.
+    """
+    groups = group_near_duplicates(docs, key=key)
+    copies = groups.where(F.col(key).isNotNull()).groupBy(key).agg(F.max(F.col(key) == F.col("component_id")).alias("first"))
+    return docs.join(copies.where("not first"), key, "left_anti").dropDuplicates([key, "text"]).select(docs.columns)
+
+
 def documents_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Every document with its fingerprint in hexadecimal and its group of near-duplicates."""
     groups = group_near_duplicates(read_table(spark, folder, "documents"))
