@@ -36,6 +36,7 @@ BANDS, ROWS = 9, 3
 
 _U = np.uint64
 _BASE, _MIX = _U(0x9E3779B97F4A7C15), _U(0xBF58476D1CE4E5B9)
+_SEEDS = np.arange(1, BANDS * ROWS + 1, dtype=_U) * _BASE
 _INVERSE = _U(pow(int(_BASE), -1, 1 << 64))
 
 
@@ -107,7 +108,7 @@ def bands(shingles: np.ndarray, first: np.ndarray, last: np.ndarray) -> np.ndarr
     padded = np.append(shingles, _U(2**64 - 1))
     keys = np.zeros((len(first), BANDS), _U)
     for i in range(BANDS * ROWS):
-        lowest = np.minimum.reduceat(_mixed(padded ^ (_BASE * _U(i + 1))), edges)[::2]
+        lowest = np.minimum.reduceat(_mixed(padded ^ _SEEDS[i]), edges)[::2]
         keys[:, i // ROWS] = _mixed(keys[:, i // ROWS] * _BASE + lowest)
     return (keys + np.arange(BANDS, dtype=_U)).view(np.int64)
 

@@ -5,6 +5,9 @@ order, one of accepted URLs and one of rejected ones, tell how much better a URL
 fits one or the other, for each of its characters. A character's probability
 is smoothed with that after the next shorter context, down to an even chance.
 
+The models read the subdomain and the path after its first part. Rules test
+the rest, and a model that saw it would only repeat them beyond their reach.
+
 For each string of characters the model stores how much its log-likelihood
 ratio differs from that of the string without its first character. The sum over
 all strings in a URL that the model holds is therefore the ratio at the
@@ -46,6 +49,12 @@ def matching_rule(host: Column, path: Column, rules: dict[tuple[str, str], bool]
     return F.coalesce(*[F.when(c, F.lit(h + p)) for c, (h, p) in zip(covers, longest_first)], F.lit(None).cast("string"))
 
 
+def _read_part(host: Column, path: Column) -> Column:
+    """What the models read of a URL."""
+    subdomain = F.left(host, F.length(host) - F.length(F.substring_index(host, ".", -2)))
+    return F.concat(subdomain, F.regexp_replace(path, r"\A/[^/]*+", ""))
+
+
 def _strings(urls: DataFrame) -> DataFrame:
     """``urls`` with a row for every string of 1 to ``ORDER`` + 1 characters in its ``url``."""
     ends = F.explode(F.sequence(F.lit(1), F.length("url")))
@@ -117,15 +126,15 @@ def filter_urls(pages: DataFrame, rules: dict[tuple[str, str], bool] | None = No
     host, path = host_and_path(F.col("url"))
     pages = pages.withColumns({"host": host, "path": path}).withColumn("rule", matching_rule(F.col("host"), F.col("path"), rules))
     allowed = F.col("rule").isin([h + p for (h, p), good in rules.items() if good])
-    distinct = pages.select(F.concat("host", "path").alias("url"), "rule", allowed.alias("accepted")).distinct()
-    urls = materialize(distinct.withColumn("held_out", F.pmod(F.xxhash64("url"), F.lit(HELD_OUT)) == 0), "urls")
-    model = fit(urls.where("rule is not null and not held_out").select("url", "accepted"))
-    scored = materialize(score(urls, model), "url-scores")
-    least = _threshold(scored.where("held_out and rule is not null"))
-    own = pages.withColumn("_url", F.concat("host", "path"))
-    scores = scored.select(F.col("url").alias("_url"), "score")
+    pages = pages.drop("score").withColumn("_url", _read_part(F.col("host"), F.col("path")))
+    held_out = F.pmod(F.xxhash64("_url"), F.lit(HELD_OUT)) == 0
+    urls = materialize(pages.select(F.col("_url").alias("url"), allowed.alias("accepted"), held_out.alias("held_out")).distinct(), "urls")
+    ruled = urls.where("accepted is not null")
+    scored = materialize(score(urls.select("url").distinct(), fit(ruled.where("not held_out"))), "url-scores")
+    least = _threshold(ruled.where("held_out").join(scored, "url"))
     verdict = F.when(F.col("rule").isNotNull(), allowed).otherwise(F.col("score") >= F.lit(least))
-    return own.drop("score").join(scores, "_url").drop("_url").withColumn("verdict", F.when(verdict, "allow").otherwise("block"))
+    joined = pages.join(scored.withColumnRenamed("url", "_url"), "_url").drop("_url")
+    return joined.withColumn("verdict", F.when(verdict, "allow").otherwise("block"))
 
 
 def pages_filtered(spark: SparkSession, folder: str) -> DataFrame:

@@ -28,7 +28,7 @@ def test_model_separates_held_out_urls(spark):
         good = i % 2 == 0
         name = word("abcdefgh" if good else "stuvwxyz")
         ruled = i % 3 > 0
-        rows.append((i, f"http://{name}.{('ok' if good else 'bad') if ruled else 'com'}/a/", good))
+        rows.append((i, f"http://{name}.site.{('ok' if good else 'bad') if ruled else 'com'}/a/", good))
     rules = {("ok", "/"): True, ("bad", "/"): False}
     got = filter_urls(spark.createDataFrame(rows, "page_id long, url string, good boolean"), rules).where("rule is null").collect()
     right = sum((r["verdict"] == "allow") == r["good"] for r in got)
