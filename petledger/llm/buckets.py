@@ -23,10 +23,8 @@ Finder = Callable[[list[tuple], list[tuple], bool], Iterable[tuple[int, int]]]
 
 def shared(members: DataFrame) -> DataFrame:
     """The (bucket, member) rows of buckets worth comparing, with the bucket's size ``n``; rows must be distinct."""
-    sizes = members.groupBy("bucket").agg(
-        F.count(F.lit(1)).alias("n"), F.bit_xor(F.xxhash64("member")).alias("same"), F.sum(F.hash("member")).alias("sum")
-    )
-    one_each = sizes.where("n > 1").groupBy("n", "same", "sum").agg(F.min("bucket").alias("bucket"))
+    sizes = members.groupBy("bucket").agg(F.count(F.lit(1)).alias("n"), F.bit_xor(F.xxhash64("member")).alias("same"))
+    one_each = sizes.where("n > 1").groupBy("n", "same").agg(F.min("bucket").alias("bucket"))
     return members.join(one_each.select("bucket", "n"), "bucket")
 
 

@@ -177,17 +177,18 @@ def find_repeats(docs: DataFrame) -> DataFrame:
     equal = anchored.groupBy("content").agg(F.min("doc_id").alias("kept_doc_id"), F.max("doc_id").alias("last"))
     copied = anchored.join(equal.where("last > kept_doc_id").drop("last"), "content")
 
-    distinct = lines.groupBy("content").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
-    colliding = materialize(
-        shared(lines.select(F.explode("bands").alias("bucket"), F.col("content").alias("member")).distinct()), "candidates"
+    distinct = materialize(
+        lines.groupBy("content").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"), F.min("bands").alias("bands")), "lines"
     )
+    members = distinct.select(F.explode("bands").alias("bucket"), F.col("content").alias("member"))
+    colliding = materialize(shared(members), "candidates")
     sets = (
         lines.join(colliding.select(F.col("member").alias("content")).distinct(), "content", "left_semi")
         .groupBy("content").agg(F.min("shingles").alias("shingles"))
         .withColumnRenamed("content", "member")
     )
     labels = components(link(colliding.join(sets, "member").select("bucket", "n", "member", "shingles"), _similar, 2000))
-    named = distinct.join(labels.withColumnRenamed("node", "content"), "content", "left").withColumn(
+    named = distinct.drop("bands").join(labels.withColumnRenamed("node", "content"), "content", "left").withColumn(
         "component", F.coalesce("component", "content")
     )
     groups = named.groupBy("component").agg(F.min("first").alias("kept_doc_id"), F.max("last").alias("end_doc"))
