@@ -12,21 +12,26 @@ within the classes.
 
 from __future__ import annotations
 
+import json
 import os
 import re
+import struct
 from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import tiktoken
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
 from petledger.llm.text import read_table
+from petledger.llm.word_bpe import byte_symbols
 
 #: The tokenizer's file in the folder of tokenizers.
 TOKENIZER = "byte_bpe_50k.json"
+#: How the tokenizer splits texts before merging bytes.
+PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 ROOM = 2048
 END_ID = 1
 ID_BYTES = 4
@@ -43,15 +48,21 @@ class Encoder:
     REMEMBERED = 20_000_000
 
     def __init__(self, file: str) -> None:
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        self.tokenizer = Tokenizer.from_file(file)
-        self.tokenizer.no_truncation()
-        self.tokenizer.no_padding()
+        with open(file, encoding="utf-8") as opened:
+            told = json.load(opened)
+        self.special = {x["content"]: x["id"] for x in told["added_tokens"]}
+        code = {symbol: byte for byte, symbol in enumerate(byte_symbols())}
+        ranks = {bytes(map(code.__getitem__, x)): i for x, i in told["model"]["vocab"].items() if x not in self.special}
+        self.coder = tiktoken.Encoding("bytes", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens=self.special)
         self.known: dict[str, bytes] = {}
         self.size = 0
 
-    def _ids(self, texts: list[str]) -> list[bytes]:
-        return [np.array(x.ids, "<u4").tobytes() for x in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+    def _ids(self, text: str) -> bytes:
+        if any(x in text for x in self.special):
+            ids = self.coder.encode(text, allowed_special="all")
+        else:
+            ids = self.coder.encode_ordinary(text)
+        return struct.pack(f"<{len(ids)}I", *ids)
 
     def encode(self, text: str) -> bytes:
         first, *parts = re.split(r" (?=\S)", text) if re.search(r" \s", text) else text.split(" ")
@@ -60,9 +71,9 @@ class Encoder:
             if self.size > self.REMEMBERED:
                 known.clear()
                 self.size, new = 0, list(dict.fromkeys(parts))
-            known.update(zip(new, self._ids([f" {x}" for x in new])))
+            known.update((x, self._ids(f" {x}")) for x in new)
             self.size += sum(map(len, new))
-        return self._ids([first])[0] + b"".join(map(known.__getitem__, parts))
+        return self._ids(first) + b"".join(map(known.__getitem__, parts))
 
 
 def cut(n: int, room: int, loss: float) -> Iterator[int]:

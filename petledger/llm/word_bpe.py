@@ -25,7 +25,7 @@ from petledger.llm.text import read_table
 _NO_RANK = np.iinfo(np.int64).max
 
 
-def _byte_symbols() -> list[str]:
+def byte_symbols() -> list[str]:
     """The character that stands for each byte: itself if printable, else the next from 256 on."""
     printable = {*range(33, 127), *range(161, 173), *range(174, 256)}
     others = iter(range(256, 512))
@@ -49,8 +49,8 @@ class WordBPE:
         order = np.argsort(keys)
         self.keys, self.ranks = keys[order], order
         self.merged = np.array([vocabulary[a + b] for a, b in pairs], np.int64)[order]
-        self.inner = np.array([vocabulary[x] for x in _byte_symbols()], np.int64)
-        self.last = np.array([vocabulary[x + suffix] for x in _byte_symbols()], np.int64)
+        self.inner = np.array([vocabulary[x] for x in byte_symbols()], np.int64)
+        self.last = np.array([vocabulary[x + suffix] for x in byte_symbols()], np.int64)
         self.special = {x: np.array([i], "<u4").tobytes() for x, i in special.items()}
         self.special_pattern = regex.compile("(" + "|".join(map(regex.escape, special)) + ")")
         self.word_pattern = regex.compile(told["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"])
