@@ -9,10 +9,10 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # yyyy-MM-dd, optionally followed by 'T' or one space and a valid HH:mm:ss.
-DATE_LAYOUT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}([T ]([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9])?$"
+DATE_LAYOUT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}([T ]([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9])?\z"
 
 # Optional minus, decimal digits, optionally a point and one or more zeros.
-WHOLE_NUMBER_LAYOUT = r"^-?[0-9]+(\.0+)?$"
+WHOLE_NUMBER_LAYOUT = r"^-?[0-9]+(\.0+)?\z"
 
 
 def parse_date(c: Column) -> Column:

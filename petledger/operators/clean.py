@@ -18,10 +18,10 @@ ADOPTED = "Adopted"
 def distinct_lines(raw: DataFrame) -> DataFrame:
     """One row per (snapshot_file, line_no): files delivered twice count once.
 
-    Rows equal in file and line are copies, so deduplicating on the line key
-    is exact; the shuffle spreads one large file over all partitions by line.
+    Rows equal in file and line are copies, so distinct whole rows are distinct
+    lines, and Spark finds them by hashing instead of sorting.
     """
-    return raw.dropDuplicates(LINE_KEY)
+    return raw.distinct()
 
 
 def strip_text(raw: DataFrame) -> DataFrame:

@@ -38,7 +38,7 @@ def known_rows(df: DataFrame) -> int | None:
 def write_counted(df: DataFrame, path: str, partition_by: list[str] | None = None) -> int:
     """Overwrite ``path`` with ``df`` as Parquet and return its row count, observed during the write."""
     seen = Observation()
-    writer = df.observe(seen, F.count(F.lit(1)).alias("rows")).write.mode("overwrite")
+    writer = df.observe(seen, F.count(F.lit(1)).alias("rows")).write.mode("overwrite").option("partitionOverwriteMode", "static")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)

@@ -86,7 +86,7 @@ def resolve_stored_natural_keys(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-_UUID_SQL = "'^[0-9a-fA-F]{8}-[0-9a-fA-F]{4}-[0-9a-fA-F]{4}-[0-9a-fA-F]{4}-[0-9a-fA-F]{12}$'"
+_UUID_SQL = "'^[0-9a-fA-F]{8}-[0-9a-fA-F]{4}-[0-9a-fA-F]{4}-[0-9a-fA-F]{4}-[0-9a-fA-F]{12}\\z'"
 
 
 def _pk_sql(table: str, key: str) -> str:

@@ -27,7 +27,7 @@ from petledger.operators import merge as M
 from petledger.operators import quality as Q
 from petledger.operators.joins import bound_rows, known_rows, lookup_join, materialize
 from petledger.plans.warehouse import Warehouse, partition_value
-from petledger.schema import FACT_COLUMNS
+from petledger.schema import FACT_COLUMNS, SHELTER_KEY
 from petledger.sources import tables as TB
 
 log = logging.getLogger(__name__)
@@ -57,6 +57,21 @@ def warehouse_tables(wh: Warehouse, version: int | None = None) -> dict[str, Dat
     }
 
 
+def unloaded_lines(wh: Warehouse, raw: DataFrame) -> DataFrame:
+    """The lines of files that the ledger does not name."""
+    return lookup_join(raw, wh.ledger().select("snapshot_file"), ["snapshot_file"], "left_anti")
+
+
+def refused_files(files: DataFrame) -> DataFrame:
+    """Files without exactly one snapshot date, with the number of their dates and undated lines."""
+    return files.where(~F.col("accepted")).select("snapshot_file", "date_count", "null_dates")
+
+
+def _report_refused(refused: DataFrame) -> None:
+    if n := refused.count():
+        log.warning("refused %d snapshot file(s) without exactly one snapshot date", n)
+
+
 def stage_load(
     wh: Warehouse, raw: DataFrame, loaded_at: dt.datetime | None = None
 ) -> tuple[int, DataFrame, DataFrame] | None:
@@ -66,14 +81,12 @@ def stage_load(
     rewritten fact partitions).
     """
     current = wh.version()
+    raw = unloaded_lines(wh, raw)
     # The committed ledger is a plain scan with no lineage to cut; its count is the bound.
     ledger = wh.ledger()
     ledger = bound_rows(ledger, ledger.count())
-    files = B.file_dates(raw)
-    pending = materialize(
-        lookup_join(files, ledger.select("snapshot_file"), ["snapshot_file"], "left_anti"), "pending-files"
-    )
-    refused = pending.where(~F.col("accepted")).select("snapshot_file", "date_count", "null_dates")
+    pending = materialize(B.file_dates(raw), "pending-files")
+    refused = refused_files(pending)
     accepted = bound_rows(pending.where(F.col("accepted")).select("snapshot_file", "snapshot_date"), known_rows(pending))
 
     next_seq = F.coalesce(ledger.select(F.max("load_seq")).scalar(), F.lit(0)) + 1
@@ -131,8 +144,9 @@ def load(
     """
     staged = stage_load(wh, raw, loaded_at)
     if staged is None:
-        empty = wh.ledger().limit(0)
-        return LoadResult(wh.version(), empty, B.file_dates(raw).limit(0), [])
+        refused = materialize(refused_files(B.file_dates(unloaded_lines(wh, raw))), "refused-files")
+        _report_refused(refused)
+        return LoadResult(wh.version(), wh.ledger().limit(0), refused, [])
     version, new_rows, refused, touched = staged
     tables = warehouse_tables(wh, version)
     tables["ledger"] = wh.ledger().unionByName(new_rows)
@@ -157,9 +171,7 @@ def load(
         Q.enforce(report, {(r["check_name"], r["table_name"], r["column_name"]): r["violations"] for r in before})
     wh.save_audit(version, report)
     wh.commit(version, new_rows)
-    n_refused = refused.count()
-    if n_refused:
-        log.warning("refused %d snapshot file(s) without exactly one snapshot date", n_refused)
+    _report_refused(refused)
     return LoadResult(version, new_rows, refused, report, committed=True)
 
 
@@ -204,6 +216,25 @@ def backfill_snapshots(
     return wh.animals()
 
 
+def with_names(wh: Warehouse) -> DataFrame:
+    """The fact with type, breed and shelter text in place of ids; unmatched ids give nulls."""
+    out = wh.animals()
+    for table, key in (("pet_types", "type_id"), ("breeds", "breed_id"), ("shelters", "shelter_id")):
+        names = wh.table(table).dropDuplicates([key])
+        out = lookup_join(out, names.drop("type_id") if table == "breeds" else names, [key], "left")
+    return out.select(*[c for c in FACT_COLUMNS if c not in ("type_id", "breed_id", "shelter_id")], "type", "breed", *SHELTER_KEY)
+
+
+def first_load(spark: SparkSession, folder: str, root: str | None = None, loaded_at: dt.datetime | None = None) -> DataFrame:
+    """The fact, with names, of a warehouse built from the raw snapshot files alone."""
+    from petledger.session import run_dir
+
+    wh = Warehouse(spark, root or run_dir(spark, "warehouse"))
+    load(wh, TB.snapshot_rows(spark, folder), loaded_at)
+    columns = ["pet_id", "name", "age", "gender", "size", "status", "date_arrived", "adopted_date", "type", "breed", *SHELTER_KEY]
+    return with_names(wh).select(*columns, "snapshot_date", "snapshot_file")
+
+
 def load_snapshot(
     spark: SparkSession,
     folder: str,

@@ -67,7 +67,7 @@ def insert_if_absent(spark: SparkSession, folder: str, loaded_at: dt.datetime |
 
 def record_snapshot(spark: SparkSession, folder: str, loaded_at: dt.datetime | None = None) -> DataFrame:
     """The ledger after recording accepted new files with times and a gap-free load_seq."""
-    ledger = TB.loaded_snapshots(spark, folder)
+    ledger = TB.loaded_snapshots(spark, folder, missing_ok=True)
     return M.record_snapshots(ledger, B.accepted_files(TB.snapshot_rows(spark, folder)), loaded_at)
 
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 import logging
 from functools import reduce
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -79,6 +80,7 @@ def transform_snapshot(spark: SparkSession, folder: str, out_dir: str | None = N
     from petledger.session import run_dir
 
     out = out_dir or run_dir(spark, "clean")
+    require_raw_columns(TB.read_table(spark, folder, TB.SNAPSHOT_ROWS).columns)
     result = transform(TB.snapshot_rows(spark, folder), out, snapshot_file)
     return spark.read.parquet(result["paths"]["animals"][0]).select(*FACT_COLUMNS)
 
@@ -129,7 +131,12 @@ def validate_clean_outputs(spark: SparkSession, out_dir: str, strict: bool = Fal
             failures.append(f"{name}: missing table")
             parts.append(spark.createDataFrame([(name, False, [], None)], schema))
             continue
-        df = spark.read.parquet(path)
+        try:
+            df = spark.read.parquet(path)
+        except AnalysisException as error:  # a folder without data files has no schema
+            failures.append(f"{name}: unreadable table ({error.getCondition()})")
+            parts.append(spark.createDataFrame([(name, False, [], None)], schema))
+            continue
         missing = [c for c in required if c not in df.columns]
         if missing:
             failures.append(f"{name}: missing columns {', '.join(missing)}")
@@ -151,6 +158,7 @@ def validate_outputs(spark: SparkSession, folder: str, out_dir: str | None = Non
     from petledger.session import run_dir
 
     out = out_dir or run_dir(spark, "clean")
+    require_raw_columns(TB.read_table(spark, folder, TB.SNAPSHOT_ROWS).columns)
     transform(TB.snapshot_rows(spark, folder), out)
     return validate_clean_outputs(spark, out, strict)
 

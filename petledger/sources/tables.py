@@ -6,6 +6,7 @@ only the columns they use, so the Parquet scan prunes the rest.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -41,9 +42,15 @@ def snapshot_rows(spark: SparkSession, folder: str) -> DataFrame:
     return spread(read_table(spark, folder, SNAPSHOT_ROWS).select(*LINE_KEY, *RAW_COLUMNS), LINE_KEY)
 
 
-def loaded_snapshots(spark: SparkSession, folder: str) -> DataFrame:
-    """The load ledger: file, snapshot date and load time (UTC instant)."""
-    return read_table(spark, folder, LOADED_SNAPSHOTS).select(
+def loaded_snapshots(spark: SparkSession, folder: str, missing_ok: bool = False) -> DataFrame:
+    """The load ledger: file, snapshot date and load time (UTC instant); with ``missing_ok``, empty if there is none."""
+    try:
+        ledger = read_table(spark, folder, LOADED_SNAPSHOTS)
+    except AnalysisException as error:
+        if not missing_ok or error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        ledger = spark.createDataFrame([], "snapshot_file string, snapshot_date date, loaded_at timestamp")
+    return ledger.select(
         "snapshot_file", "snapshot_date", F.col("loaded_at").cast("timestamp").alias("loaded_at")
     )
 

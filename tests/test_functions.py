@@ -70,7 +70,7 @@ def test_surrogate_ids_are_uuid_shaped_and_distinguish_nulls(spark):
     assert len({ids[0], ids[1], ids[2]}) == 3
     import re
 
-    assert all(re.fullmatch(UUID_PATTERN[1:-1], i) and i == i.lower() for i in ids)
+    assert all(re.fullmatch(UUID_PATTERN.removesuffix(r"\z"), i) and i == i.lower() for i in ids)
     other = df.select(surrogate_id("breeds", F.col("p1"), F.col("p2"), F.col("p3"))).first()[0]
     assert other != ids[0]
 
