@@ -7,6 +7,8 @@ is smoothed with that after the next shorter context, down to an even chance.
 
 The models read the subdomain and the path after its first part. Rules test
 the rest, and a model that saw it would only repeat them beyond their reach.
+Digits all read as 0: numbers in URLs are ids and dates, which say nothing about
+the next URL. That leaves far fewer different URLs to score.
 
 For each string of characters the model stores how much its log-likelihood
 ratio differs from that of the string without its first character. The sum over
@@ -27,9 +29,9 @@ from petledger.operators.joins import materialize
 #: (host, path) -> whether URLs there are allowed. They hold for subdomains too, and the longest one counts.
 RULES = {("net", "/"): False, ("example.net", "/en/"): True, ("example.com", "/de/"): False, ("org", "/fr/"): True}
 
-#: Characters of context at most, weight of the shorter context, and strings in a model at most.
-ORDER, SMOOTHING, MODEL_SIZE = 4, 2.0, 50_000
-#: One in so many decided URLs is held out to set the threshold, which may reject this share of accepted ones.
+#: Characters of context at most, weight of the shorter context, and pages that a string in the model is seen on at least.
+ORDER, SMOOTHING, SEEN = 4, 2.0, 2
+#: One in so many decided URLs is held out to set the threshold, which may reject this share of the accepted pages.
 HELD_OUT, LOSS = 5, 0.01
 
 _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
@@ -52,7 +54,7 @@ def matching_rule(host: Column, path: Column, rules: dict[tuple[str, str], bool]
 def _read_part(host: Column, path: Column) -> Column:
     """What the models read of a URL."""
     subdomain = F.left(host, F.length(host) - F.length(F.substring_index(host, ".", -2)))
-    return F.concat(subdomain, F.regexp_replace(path, r"\A/[^/]*+", ""))
+    return F.translate(F.concat(subdomain, F.regexp_replace(path, r"\A/[^/]*+", "")), "123456789", "0" * 9)
 
 
 def _strings(urls: DataFrame) -> DataFrame:
@@ -64,16 +66,17 @@ def _strings(urls: DataFrame) -> DataFrame:
 
 
 def fit(urls: DataFrame) -> DataFrame:
-    """(string, gain): the model of ``urls`` (url, accepted).
+    """(string, gain): the model of ``urls`` (url, accepted, pages), ``pages`` being how many have the URL.
 
-    ``gain`` is positive where accepted URLs are likelier. The model keeps the
-    ``MODEL_SIZE`` commonest strings; a string is never commoner than its end,
-    so the ends of those kept are kept too.
+    ``gain`` is positive where accepted URLs are likelier. The model keeps every
+    string seen on ``SEEN`` pages; a string is never commoner than its end, so
+    the ends of those kept are kept too.
     """
     counts = _strings(urls).groupBy("n", "string").agg(
-        F.sum(F.col("accepted").cast("long")).alias("yes"), F.sum((~F.col("accepted")).cast("long")).alias("no")
+        F.sum(F.when(F.col("accepted"), F.col("pages")).otherwise(0)).alias("yes"),
+        F.sum(F.when(F.col("accepted"), 0).otherwise(F.col("pages"))).alias("no"),
     )
-    kept = materialize(counts.orderBy(F.desc(F.col("yes") + F.col("no")), "n", "string").limit(MODEL_SIZE), "url-strings")
+    kept = materialize(counts.where(F.col("yes") + F.col("no") >= SEEN), "url-strings")
     context = F.expr("left(string, n - 1)")
     totals = kept.groupBy("n", context.alias("context")).agg(F.sum("yes").alias("all_yes"), F.sum("no").alias("all_no"))
     known = kept.withColumn("context", context).join(totals, ["n", "context"])
@@ -97,7 +100,7 @@ def score(urls: DataFrame, model: DataFrame) -> DataFrame:
     """``urls``, whose ``url`` must be distinct, with ``score``: the log-likelihood ratio for each character, 0 for an empty URL."""
     gains = (
         _strings(urls.select("url"))
-        .join(F.broadcast(model), "string")  # MODEL_SIZE rows of a few characters at most
+        .join(model, "string")
         .groupBy("url").agg((F.sum("gain") / F.length("url")).alias("score"))
     )
     return urls.join(gains, "url", "left").na.fill(0.0, ["score"])
@@ -105,7 +108,8 @@ def score(urls: DataFrame, model: DataFrame) -> DataFrame:
 
 def _threshold(scored: DataFrame) -> float:
     """The score that all but ``LOSS`` of the accepted URLs reach, or midway to the rejected ones if those lie lower."""
-    quantile = lambda accepted, share: F.percentile_approx(F.when(F.col("accepted") == accepted, F.col("score")), share, 10_000)
+    rounded = F.round("score", 3)  # which bounds how many different values are counted
+    quantile = lambda accepted, share: F.percentile(F.when(F.col("accepted") == accepted, rounded), F.lit(share), F.col("pages"))
     low, high = scored.agg(quantile(True, LOSS), quantile(False, 1 - LOSS)).first()
     if low is None:
         return float("-inf")
@@ -115,7 +119,7 @@ def _threshold(scored: DataFrame) -> float:
 def filter_urls(pages: DataFrame, rules: dict[tuple[str, str], bool] | None = None) -> DataFrame:
     """``pages`` with ``host``, ``path``, ``rule``, ``score`` and ``verdict``, which is allow or block.
 
-    Each distinct URL is scored once, however many pages have it. URLs without
+    What the model reads of a URL is scored once, however many pages share it. URLs without
     a rule are blocked when their score is below the threshold, and allowed if
     the rules decide no URL to learn from. Null and empty URLs and URLs
     without ``://`` have no characters to score and are judged like a score of
@@ -128,7 +132,8 @@ def filter_urls(pages: DataFrame, rules: dict[tuple[str, str], bool] | None = No
     allowed = F.col("rule").isin([h + p for (h, p), good in rules.items() if good])
     pages = pages.drop("score").withColumn("_url", _read_part(F.col("host"), F.col("path")))
     held_out = F.pmod(F.xxhash64("_url"), F.lit(HELD_OUT)) == 0
-    urls = materialize(pages.select(F.col("_url").alias("url"), allowed.alias("accepted"), held_out.alias("held_out")).distinct(), "urls")
+    each = pages.groupBy(F.col("_url").alias("url"), allowed.alias("accepted"), held_out.alias("held_out"))
+    urls = materialize(each.agg(F.count(F.lit(1)).alias("pages")), "urls")
     ruled = urls.where("accepted is not null")
     scored = materialize(score(urls.select("url").distinct(), fit(ruled.where("not held_out"))), "url-scores")
     least = _threshold(ruled.where("held_out").join(scored, "url"))
