@@ -51,6 +51,21 @@ def normalize(raw: DataFrame) -> DataFrame:
     return raw.withColumns(stripped)
 
 
+def unreadable_values(raw: DataFrame) -> DataFrame:
+    """(snapshot_file, line_no, column_name, raw_value): every date and age whose text is present but parses to null.
+
+    Only the unreadable values are shuffled to drop lines delivered twice.
+    """
+    parsed = {c: parse_date(F.col(c)) for c in DATE_COLUMNS} | {"age": parse_int(F.col("age"))}
+    values = F.array(
+        *[
+            F.when(F.col(c).isNotNull() & value.isNull(), F.struct(F.lit(c).alias("column_name"), F.col(c).alias("raw_value")))
+            for c, value in parsed.items()
+        ]
+    )
+    return raw.select(*LINE_KEY, F.inline(F.array_compact(values))).distinct()
+
+
 def rule1_fires(status: Column, adopted_date: Column) -> Column:
     """Rule 1 fires when an adoption date is present and status is not 'Adopted' (or null)."""
     return adopted_date.isNotNull() & ~status.eqNullSafe(F.lit(ADOPTED))

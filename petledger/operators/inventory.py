@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from petledger.operators.batches import accepted_files
-from petledger.operators.joins import lookup_join
+from petledger.operators.joins import lookup_join, materialize
 from petledger.operators.clean import clean_lines
 
 
@@ -47,3 +47,64 @@ def animals_by_shelter_by_day(raw: DataFrame) -> DataFrame:
     return per_animal.groupBy("snapshot_date", "shelter_name").agg(
         F.count(F.lit(1)).alias("animals"), F.sum("_adopted").cast("long").alias("adopted_animals")
     )
+
+
+def changes_by_day(raw: DataFrame) -> DataFrame:
+    """(snapshot_date, pet_id, change, old_status, new_status): what differs from each date to the one before it.
+
+    An animal is 'added' when only the later date lists it, 'removed' when only
+    the earlier one does, and 'status' when both do with different status. Of
+    several lines of an animal on a date the one of the last file counts, then
+    the last line. Each animal's dates are compared with the calendar of all
+    dates, so one animal's listings are all that a window holds.
+    """
+    last = F.max(F.struct("snapshot_file", "line_no", "status"))
+    listed = materialize(
+        _listed(raw, "snapshot_file", "line_no", "status").groupBy("snapshot_date", "pet_id").agg(last["status"].alias("status")), "listed"
+    )
+    days = Window.orderBy("snapshot_date")  # one row for each date, however many animals
+    calendar = listed.select("snapshot_date").distinct().select(
+        "snapshot_date", F.lag("snapshot_date").over(days).alias("day_before"), F.lead("snapshot_date").over(days).alias("day_after")
+    )
+    animal = Window.partitionBy("pet_id").orderBy("snapshot_date")
+    placed = listed.join(calendar, "snapshot_date").withColumns(
+        {
+            "seen_before": F.lag("snapshot_date").over(animal),
+            "old_status": F.lag("status").over(animal),
+            "seen_after": F.lead("snapshot_date").over(animal),
+        }
+    )
+
+    def change(when, day: str, kind: str, old, new):
+        parts = {"snapshot_date": F.col(day), "change": F.lit(kind), "old_status": old, "new_status": new}
+        return F.when(when, F.struct(*[value.alias(name) for name, value in parts.items()]))
+
+    none, status, old = F.lit(None).cast("string"), F.col("status"), F.col("old_status")
+    stayed = F.col("seen_before").eqNullSafe(F.col("day_before"))
+    changes = F.array(
+        change(F.col("day_before").isNotNull() & ~stayed, "snapshot_date", "added", none, status),
+        change(F.col("day_before").isNotNull() & stayed & ~old.eqNullSafe(status), "snapshot_date", "status", old, status),
+        change(F.col("day_after").isNotNull() & ~F.col("seen_after").eqNullSafe(F.col("day_after")), "day_after", "removed", status, none),
+    )
+    return placed.select("pet_id", F.inline(F.array_compact(changes))).select(
+        "snapshot_date", "pet_id", "change", "old_status", "new_status"
+    )
+
+
+def adoption_lead_time(animals: DataFrame, pet_types: DataFrame, shelters: DataFrame) -> DataFrame:
+    """Days from arrival to adoption per shelter and type name: how many adoptions, the mean and the median.
+
+    Animals are first counted per pair of ids and number of days, so the joins
+    and the median work on few rows. Negative lead times count too.
+    """
+    days = F.date_diff("adopted_date", "date_arrived").alias("days")
+    counted = animals.where(F.col("date_arrived").isNotNull() & F.col("adopted_date").isNotNull()).groupBy("shelter_id", "type_id", days)
+    counted = counted.agg(F.count(F.lit(1)).alias("n"))
+    named = counted.join(pet_types.select("type_id", "type").distinct(), "type_id").join(
+        shelters.select("shelter_id", "shelter_name").distinct(), "shelter_id"
+    )
+    return named.groupBy("shelter_name", "type").agg(
+        F.sum("n").alias("adoptions"),
+        (F.sum(F.col("days") * F.col("n")) / F.sum("n")).alias("avg_days"),
+        F.percentile("days", F.lit(0.5), F.col("n")).alias("median_days"),
+    )

@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from petledger.operators import quality as Q
+from petledger.operators.dimensions import merge_duplicates
 from petledger.operators.joins import lookup_join
+from petledger.session import run_dir
 from petledger.sources import tables as TB
 
 STORED_NAMES = {
@@ -47,6 +49,20 @@ def check_uuid_format(spark: SparkSession, folder: str) -> DataFrame:
     return Q.check_uuid_format(stored_tables(spark, folder), STORED_NAMES)
 
 
+def merge_duplicate_dimensions(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    """The stored animals after giving every type, breed and shelter one id.
+
+    Writes the repaired tables under ``out_dir``, or a new folder under the
+    shared checkpoint folder, and returns the animals read back from there.
+    """
+    out_dir = out_dir or run_dir(spark, "merged-dimensions")
+    tables = stored_tables(spark, folder)
+    tables.pop("ledger")
+    for name, table in merge_duplicates(**tables).items():
+        table.write.mode("errorifexists").parquet(f"{out_dir}/{STORED_NAMES[name]}.parquet")
+    return TB.stored_animals(spark, out_dir)
+
+
 def audit_warehouse(spark: SparkSession, folder: str, gate: bool = False) -> DataFrame:
     """All 22 checks together; with ``gate`` the job fails after reporting any violation."""
     report = Q.audit(stored_tables(spark, folder), STORED_NAMES)
@@ -177,3 +193,19 @@ LEFT JOIN (SELECT DISTINCT type_id, type FROM stored_pet_types) t ON t.type_id =
 LEFT JOIN (SELECT DISTINCT breed_id, breed FROM stored_breeds) b ON b.breed_id = a.breed_id
 LEFT JOIN (SELECT DISTINCT shelter_id, shelter_name, city, state FROM stored_shelters) s ON s.shelter_id = a.shelter_id
 """
+
+MERGE_DUPLICATE_DIMENSIONS_SQL = """
+WITH types AS (SELECT type_id, min(type_id) OVER (PARTITION BY type) AS kept FROM stored_pet_types),
+breeds AS (
+  SELECT breed_id, min(breed_id) OVER (PARTITION BY breed, coalesce(t.kept, b.type_id)) AS kept
+  FROM stored_breeds b LEFT JOIN (SELECT DISTINCT * FROM types) t ON t.type_id = b.type_id
+),
+shelters AS (SELECT shelter_id, min(shelter_id) OVER (PARTITION BY shelter_name, city, state) AS kept FROM stored_shelters)
+SELECT pet_id, name, age, gender, size, status, date_arrived, adopted_date,
+       coalesce(t.kept, a.type_id) AS type_id, coalesce(b.kept, a.breed_id) AS breed_id,
+       coalesce(s.kept, a.shelter_id) AS shelter_id, snapshot_date, snapshot_file
+FROM stored_animals a
+LEFT JOIN (SELECT DISTINCT * FROM types) t ON t.type_id = a.type_id
+LEFT JOIN (SELECT DISTINCT * FROM breeds) b ON b.breed_id = a.breed_id
+LEFT JOIN (SELECT DISTINCT * FROM shelters) s ON s.shelter_id = a.shelter_id
+"""

@@ -57,6 +57,11 @@ def repair_counts(spark: SparkSession, folder: str) -> DataFrame:
     return C.repair_counts(snapshot_rows(spark, folder))
 
 
+def unreadable_values(spark: SparkSession, folder: str) -> DataFrame:
+    """Every date and age that cleaning turns into null, with its place and raw text."""
+    return C.unreadable_values(snapshot_rows(spark, folder)).select(*LINE_KEY, "column_name", "raw_value")
+
+
 def _normalized_sql(source: str = "snapshot_rows") -> str:
     cols = []
     for c in RAW_COLUMNS:
@@ -111,6 +116,12 @@ PARSE_INT_OR_NULL_SQL = (
     f"SELECT snapshot_file, line_no, {parse_int_sql('age')} AS age FROM (SELECT DISTINCT * FROM snapshot_rows)"
 )
 
+UNREADABLE_VALUES_SQL = " UNION ALL ".join(
+    f"SELECT snapshot_file, line_no, '{c}' AS column_name, {c} AS raw_value FROM (SELECT DISTINCT * FROM snapshot_rows) "
+    f"WHERE {c} IS NOT NULL AND ({parse_int_sql(c) if c == 'age' else parse_date_sql(c)}) IS NULL"
+    for c in (*DATE_COLUMNS, "age")
+)
+
 REPAIR_STATUS_SQL = f"""
 WITH normalized AS ({_normalized_sql()})
 SELECT snapshot_file, line_no,

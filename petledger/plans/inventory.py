@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from petledger.operators import inventory as I
 from petledger.plans.cleaning import CLEAN_SNAPSHOT_SQL
 from petledger.plans.merging import ACCEPTED_FILES_SQL
-from petledger.sources.tables import snapshot_rows
+from petledger.sources.tables import snapshot_rows, stored_animals, stored_pet_types, stored_shelters
 
 
 def snapshot_animals_by_day(spark: SparkSession, folder: str) -> DataFrame:
@@ -25,6 +25,16 @@ def shelter_animals_by_day(spark: SparkSession, folder: str) -> DataFrame:
     return I.animals_by_shelter_by_day(snapshot_rows(spark, folder))
 
 
+def snapshot_changes(spark: SparkSession, folder: str) -> DataFrame:
+    """Animals added, removed or of new status from each snapshot date to the next."""
+    return I.changes_by_day(snapshot_rows(spark, folder))
+
+
+def adoption_lead_time(spark: SparkSession, folder: str) -> DataFrame:
+    """How many days animals wait from arrival to adoption, per shelter and pet type."""
+    return I.adoption_lead_time(stored_animals(spark, folder), stored_pet_types(spark, folder), stored_shelters(spark, folder))
+
+
 # Reference SQL (DuckDB): exact distinct animals per date over accepted files.
 SNAPSHOT_ANIMALS_BY_DAY_SQL = f"""
 SELECT snapshot_date, count(DISTINCT pet_id) AS animals
@@ -45,3 +55,32 @@ FROM (
 )
 GROUP BY snapshot_date, shelter_name
 """
+
+SNAPSHOT_CHANGES_SQL = f"""
+WITH listed AS (
+  SELECT snapshot_date, pet_id, arg_max(struct_pack(s := status), (snapshot_file, line_no)).s AS status
+  FROM ({CLEAN_SNAPSHOT_SQL})
+  WHERE snapshot_file IN (SELECT snapshot_file FROM ({ACCEPTED_FILES_SQL}))
+    AND snapshot_date IS NOT NULL AND pet_id IS NOT NULL AND pet_id <> ''
+  GROUP BY snapshot_date, pet_id
+), steps AS (
+  SELECT snapshot_date AS day, lag(snapshot_date) OVER (ORDER BY snapshot_date) AS day_before
+  FROM (SELECT DISTINCT snapshot_date FROM listed)
+), later AS (SELECT s.day, l.pet_id, l.status FROM steps s JOIN listed l ON l.snapshot_date = s.day WHERE s.day_before IS NOT NULL),
+earlier AS (SELECT s.day, l.pet_id, l.status FROM steps s JOIN listed l ON l.snapshot_date = s.day_before)
+SELECT coalesce(n.day, o.day) AS snapshot_date, coalesce(n.pet_id, o.pet_id) AS pet_id,
+       CASE WHEN o.day IS NULL THEN 'added' WHEN n.day IS NULL THEN 'removed' ELSE 'status' END AS change,
+       o.status AS old_status, n.status AS new_status
+FROM later n FULL JOIN earlier o ON n.day = o.day AND n.pet_id = o.pet_id
+WHERE n.day IS NULL OR o.day IS NULL OR n.status IS DISTINCT FROM o.status
+"""
+
+ADOPTION_LEAD_TIME_SQL = """
+SELECT shelter_name, type, count(*) AS adoptions, avg(adopted_date - date_arrived) AS avg_days,
+       median(adopted_date - date_arrived) AS median_days
+FROM stored_animals
+JOIN (SELECT DISTINCT type_id, type FROM stored_pet_types) USING (type_id)
+JOIN (SELECT DISTINCT shelter_id, shelter_name FROM stored_shelters) USING (shelter_id)
+WHERE date_arrived IS NOT NULL AND adopted_date IS NOT NULL
+GROUP BY shelter_name, type
+"""
