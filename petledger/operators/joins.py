@@ -77,6 +77,12 @@ def fits_broadcast(df: DataFrame, max_rows: int | None = None) -> bool:
     return df.limit(limit + 1).count() <= limit
 
 
+def text_bytes(df: DataFrame) -> int:
+    """Bytes of all text in ``df``: what a row count says nothing about."""
+    sizes = [F.coalesce(F.octet_length(name), F.lit(0)).cast("long") for name, kind in df.dtypes if kind == "string"]
+    return df.agg(F.sum(reduce(lambda a, b: a + b, sizes, F.lit(0)))).first()[0] or 0
+
+
 def lookup_join(
     df: DataFrame,
     lookup: DataFrame,
@@ -84,23 +90,17 @@ def lookup_join(
     how: str = "left",
     null_safe: bool = False,
     max_rows: int | None = None,
-    fallback: str = "salt",
 ) -> DataFrame:
     """Join ``df`` to a lookup side on ``keys``; ``how`` is inner, left, left_semi or left_anti.
 
     Key columns appear once in the output. With ``null_safe`` a null key part
     matches a null one. The lookup side must hold each key at most once when
     ``how`` is inner or left, or rows of ``df`` repeat. A lookup side over the
-    broadcast bound is joined with salting (``fallback="salt"``, for a lookup
-    side that is large but still much smaller than ``df``) or as a plain
-    shuffle join whose skewed partitions adaptive execution splits
-    (``fallback="shuffle"``, for two sides of similar size).
+    broadcast bound is joined with salting.
     """
     extra = [c for c in lookup.columns if c not in keys]
-    if fits_broadcast(lookup, max_rows) or fallback == "shuffle":
-        broadcastable = fallback != "shuffle" or fits_broadcast(lookup, max_rows)
-        right = lookup.select(*[F.col(k).alias(f"_r_{k}") for k in keys], *extra)
-        right = F.broadcast(right) if broadcastable else right
+    if fits_broadcast(lookup, max_rows):
+        right = F.broadcast(lookup.select(*[F.col(k).alias(f"_r_{k}") for k in keys], *extra))
         cond = reduce(
             lambda a, b: a & b,
             [

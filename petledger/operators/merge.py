@@ -12,10 +12,13 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from petledger.operators.joins import bound_rows, fits_broadcast, known_rows, lookup_join, number_rows
+from petledger.operators.joins import bound_rows, fits_broadcast, known_rows, lookup_join, number_rows, text_bytes
 
 _SRC = "_src_"
 
+#: Text that a batch may hold to be sent to every executor; names can carry notes of thousands of characters.
+BROADCAST_TEXT_BYTES = 64 << 20
+
 
 def latest_per_key(df: DataFrame, key: str, order: list[Column | str]) -> DataFrame:
     """One row per ``key``: the row whose ``order`` tuple is greatest (nulls rank lowest)."""
@@ -50,13 +53,13 @@ def upsert(target: DataFrame, source: DataFrame, key: str, supplied: list[str])
     repeated target rows stay repeated; target columns that are not supplied
     keep their values, and are null on inserted rows. Matching rows are found
     with a lookup join of the target against the source (broadcast when the
-    source is small), and new keys by an anti join against the target keys
+    source has few rows and little text), and new keys by an anti join against the target keys
     the batch shares, so the target is never shuffled for a small batch.
     """
     src = source.select(key, *[F.col(c).alias(_SRC + c) for c in supplied]).withColumn("_hit", F.lit(True))
     if known_rows(source) is not None:
         src = bound_rows(src, known_rows(source))
-    if fits_broadcast(src):
+    if fits_broadcast(src) and text_bytes(src) <= BROADCAST_TEXT_BYTES:
         # Small batch: the target is only scanned, never shuffled. The keys it
         # shares with the batch are at most the batch's size.
         matched = lookup_join(target, src, [key], "left")
@@ -65,9 +68,9 @@ def upsert(target: DataFrame, source: DataFrame, key: str, supplied: list[str])
         )
         new = lookup_join(source, shared, [key], "left_anti")
     else:
-        # Batch and target of similar size: one shuffle of each side on the key.
-        matched = lookup_join(target, src, [key], "left", fallback="shuffle")
-        new = lookup_join(source, target.select(key).distinct(), [key], "left_anti", fallback="shuffle")
+        # A large batch: one shuffle of each side on the key, whose skewed partitions Spark splits.
+        matched = target.join(src, key, "left")
+        new = source.join(target.select(key), key, "left_anti")
     updated = matched.select(
         *[
             F.when(F.col("_hit"), F.col(_SRC + c)).otherwise(F.col(c)).alias(c) if c in supplied else F.col(c)

@@ -2,7 +2,6 @@ import datetime as dt
 
 import pytest
 
-
 from petledger.operators import clean as C
 from petledger.operators import merge as M
 from petledger.operators.joins import lookup_join, number_rows
@@ -117,3 +116,13 @@ def test_record_snapshots_numbers_existing_then_new(spark):
     assert out[FILE_D]["loaded_at"] == start and out[FILE_B]["loaded_at"] == start + dt.timedelta(seconds=1)
     again = M.record_snapshots(M.record_snapshots(ledger, files, start), files, start)
     assert again.count() == 4
+
+
+def test_batch_with_much_text_merges_like_a_small_one(spark, monkeypatch):
+    target = spark.createDataFrame([("a", "old", "x"), ("a", "older", "y"), ("b", "kept", "z")], "pet_id string, name string, type_id string")
+    source = spark.createDataFrame([("a", "new"), ("c", None)], "pet_id string, name string")
+    small = sorted(map(repr, M.upsert(target, source, "pet_id", ["name"]).collect()))
+    monkeypatch.setattr(M, "BROADCAST_TEXT_BYTES", 3)
+    large = M.upsert(target, source, "pet_id", ["name"])
+    assert sorted(map(repr, large.collect())) == small
+    assert len(small) == 4
