@@ -31,8 +31,8 @@ TOKEN = r"(?<![A-Za-z0-9])(?=(?:[A-Za-z-]*+[0-9]){6})[A-Za-z0-9](?:-?[A-Za-z0-9]
 _PART = "0*(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[0-9]{1,2})"
 _FOUND = "array<struct<start:int,end:int,value:string,before:string>>"
 
-#: Rounds of scoring, the score a pattern needs, the different seeds that it needs, and the most patterns in a model.
-ROUNDS, SCORE, SEEDS, PATTERNS = 3, 0.6, 5, 2000
+#: Rounds of scoring, the score a pattern needs, and the different seeds that it needs.
+ROUNDS, SCORE, SEEDS = 3, 0.6, 5
 
 
 def located(text: Column, pattern: str) -> Column:
@@ -73,7 +73,7 @@ def _contexts(before: Column) -> Column:
 
 
 def find_formats(docs: DataFrame) -> DataFrame:
-    """``docs`` with ``spans`` of known formats and ``tokens`` that have none, as (start, kind, end, value, contexts)."""
+    """``docs`` with ``spans`` of known formats and ``tokens`` that have none, as (start, kind, end, value, contexts), and the text's ``_digest``."""
     text = F.coalesce(F.col("text"), F.lit(""))
 
     def described(kind: int, found: Column) -> Column:
@@ -87,14 +87,11 @@ def find_formats(docs: DataFrame) -> DataFrame:
 
     spans = F.sort_array(F.concat(*[valid(i, kind) for i, kind in enumerate(FORMATS)]))
     free = lambda x: ~F.exists("spans", lambda s: (s["start"] < x["end"]) & (x["start"] < s["end"]))
-    return docs.withColumn("spans", spans).withColumn("tokens", F.filter(described(len(FORMATS), located(text, TOKEN)), free))
+    return docs.withColumns({"spans": spans, "_digest": F.md5(text.cast("binary"))}).withColumn("tokens", F.filter(described(len(FORMATS), located(text, TOKEN)), free))
 
 
-def learn(found: DataFrame) -> list[str]:
-    """Contexts that announce personal data, from the ``spans`` and ``tokens`` of all texts.
-
-    At most ``PATTERNS`` of them, those of the highest score, so the model's size is bounded.
-    """
+def learn(found: DataFrame) -> DataFrame:
+    """(pattern): contexts that announce personal data, from the ``spans`` and ``tokens`` of all texts."""
     each = found.select(F.explode(F.concat("spans", "tokens")).alias("x"))
     edges = materialize(
         each.select(F.explode("x.contexts").alias("pattern"), "x.value", (F.col("x.kind") < len(FORMATS)).cast("double").alias("seed")).distinct(),
@@ -105,15 +102,20 @@ def learn(found: DataFrame) -> list[str]:
         patterns = edges.join(values, "value").groupBy("pattern").agg(F.avg("score").alias("worth"), F.sum("seed").alias("seeds"))
         if left:
             values = edges.join(patterns, "pattern").groupBy("value").agg(F.greatest(F.max("seed"), F.avg("worth")).alias("score"))
-    best = patterns.where((F.col("worth") >= SCORE) & (F.col("seeds") >= SEEDS)).orderBy(F.desc("worth"), F.desc("seeds"), "pattern")
-    return [r["pattern"] for r in best.limit(PATTERNS).collect()]
+    return materialize(patterns.where((F.col("worth") >= SCORE) & (F.col("seeds") >= SEEDS)).select("pattern"), "announcing-patterns")
 
 
-def discover(found: DataFrame, patterns: list[str]) -> DataFrame:
-    """``found`` with the tokens that follow one of the patterns added to its ``spans``."""
-    known = F.lit(patterns).cast("array<string>") if patterns else F.array().cast("array<string>")
-    following = F.filter("tokens", lambda x: F.arrays_overlap(x["contexts"], known))
-    return found.withColumn("spans", F.sort_array(F.concat("spans", following))).drop("tokens")
+def discover(found: DataFrame, seen: DataFrame) -> DataFrame:
+    """``found`` with the tokens that follow a pattern learnt from ``seen`` added to its ``spans``.
+
+    ``seen`` has the ``_digest``, ``spans`` and ``tokens`` of all texts that
+    have any. Tokens meet the patterns in a join and return to their texts by
+    digest, so there may be any number of patterns.
+    """
+    tokens = seen.select("_digest", F.explode("tokens").alias("token")).withColumn("pattern", F.explode("token.contexts"))
+    following = tokens.join(learn(seen), "pattern", "left_semi").groupBy("_digest").agg(F.collect_set("token").alias("_more"))
+    spans = F.when(F.col("_more").isNull(), F.col("spans")).otherwise(F.sort_array(F.concat("spans", "_more")))
+    return found.join(following, "_digest", "left").withColumn("spans", spans).drop("tokens", "_digest", "_more")
 
 
 def find_private_data(docs: DataFrame) -> DataFrame:
@@ -126,13 +128,14 @@ def find_private_data(docs: DataFrame) -> DataFrame:
     Earlier ``spans`` and ``tokens`` columns are replaced.
     """
     found = materialize(find_formats(docs).drop("text"), "formats")
-    return discover(found, learn(found))
+    return discover(found, found)
 
 
 def redact(docs: DataFrame) -> DataFrame:
     """``docs`` with every span of personal data replaced by its kind in brackets; all rows and other columns stay."""
-    seen = materialize(find_formats(docs.select("text")).where("size(spans) + size(tokens) > 0").select("spans", "tokens"), "formats")
-    found = discover(find_formats(docs), learn(seen))
+    seen = find_formats(docs.select("text")).where("size(spans) + size(tokens) > 0").select("_digest", "spans", "tokens")
+    rows = docs.select(F.struct(*docs.columns).alias("_row"), "text")
+    found = discover(find_formats(rows), materialize(seen, "formats"))
     tags = F.array(*[F.lit(f"[{x}]") for x in (*FORMATS, "identifier")])
 
     def add(done: Column, x: Column) -> Column:
@@ -144,7 +147,8 @@ def redact(docs: DataFrame) -> DataFrame:
 
     start = F.struct(F.lit(0).alias("at"), F.array().cast("array<string>").alias("parts"))
     whole = F.aggregate("spans", start, add, lambda d: F.concat(F.array_join(d["parts"], ""), F.substring(F.col("text"), d["at"] + 1, F.length("text"))))
-    return found.withColumn("text", F.when(F.size("spans") > 0, whole).otherwise(F.col("text"))).select(docs.columns)
+    text = F.when(F.size("spans") > 0, whole).otherwise(F.col("text"))
+    return found.select(*[text.alias(c) if c == "text" else F.col("_row")[c].alias(c) for c in docs.columns])
 
 
 def documents_private_data(spark: SparkSession, folder: str) -> DataFrame:

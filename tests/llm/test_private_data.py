@@ -48,7 +48,12 @@ def test_contexts_find_identifiers_without_a_format(spark):
     docs = spark.createDataFrame(
         [*enumerate([*seeds, "here my contact is AB-1234567 ok", "the part has 1234567 pieces", None])], "doc_id long, text string"
     )
-    left = {r["doc_id"]: r["text"] for r in redact(docs).collect()}
+    docs = docs.withColumn("spans", F.lit("own")).withColumn("tokens", F.lit(7))
+    redacted = redact(docs)
+    assert redacted.columns == docs.columns
+    rows = redacted.collect()
+    assert {(r["spans"], r["tokens"]) for r in rows} == {("own", 7)}
+    left = {r["doc_id"]: r["text"] for r in rows}
     assert left[0] == "text 0 my contact is [email] today"
     assert left[8] == "here my contact is [identifier] ok"
     assert left[9] == "the part has 1234567 pieces" and left[10] is None
