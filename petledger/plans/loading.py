@@ -15,7 +15,7 @@ from __future__ import annotations
 
 import datetime as dt
 import logging
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,12 +23,14 @@ from pyspark.sql import functions as F
 from petledger.operators import batches as B
 from petledger.operators import clean as C
 from petledger.operators import dimensions as D
+from petledger.operators import history as H
 from petledger.operators import merge as M
 from petledger.operators import quality as Q
 from petledger.operators.joins import bound_rows, known_rows, lookup_join, materialize
 from petledger.plans.warehouse import Warehouse, partition_value
 from petledger.schema import FACT_COLUMNS, SHELTER_KEY
 from petledger.sources import tables as TB
+from petledger.sources.csv_snapshot import parse_exports
 
 log = logging.getLogger(__name__)
 
@@ -98,6 +100,9 @@ def stage_load(
     lines = lookup_join(raw, accepted.select("snapshot_file"), ["snapshot_file"], "left_semi")
     clean = C.clean_lines(lines)
 
+    if wh.keeps_history():
+        wh.add_history(version, H.daily_lines(clean))
+
     keys = materialize(D.seen_keys(clean), "natural-keys")
     types_next = D.extend_pet_types(wh.table("pet_types", current), keys)
     wh.write_version(version, {"pet_types": types_next})
@@ -231,8 +236,59 @@ def first_load(spark: SparkSession, folder: str, root: str | None = None, loaded
 
     wh = Warehouse(spark, root or run_dir(spark, "warehouse"))
     load(wh, TB.snapshot_rows(spark, folder), loaded_at)
-    columns = ["pet_id", "name", "age", "gender", "size", "status", "date_arrived", "adopted_date", "type", "breed", *SHELTER_KEY]
-    return with_names(wh).select(*columns, "snapshot_date", "snapshot_file")
+    return _fact_with_names(wh)
+
+
+def _fact_with_names(wh: Warehouse) -> DataFrame:
+    return with_names(wh).select(*[c for c in H.HISTORY_COLUMNS if c != "line_no"])
+
+
+def load_exports(wh: Warehouse, files: DataFrame, loaded_at: dt.datetime | None = None) -> LoadResult:
+    """Load the CSV exports among ``files`` (file_name, content) that the ledger does not name, as one new version.
+
+    Only the names of all files are read at first, and then the content of
+    those to load. The result's ``refused`` has every refused file with its
+    ``reason``: missing columns, or not exactly one snapshot date.
+    """
+    names = files.select(F.col("file_name").alias("snapshot_file")).where(F.col("snapshot_file").rlike(r"\Aanimals_snapshot_.*\.csv\z"))
+    pending = [r["snapshot_file"] for r in B.unloaded_files(names, wh.ledger()).collect()]
+    parsed = materialize(parse_exports(files.where(F.col("file_name").isin(pending))), "export-lines")
+    result = load(wh, parsed.where("line_no > 0").drop("missing"), loaded_at)
+    left = lookup_join(parsed.where("line_no = 0").select("snapshot_file", "missing"), wh.ledger().select("snapshot_file"), ["snapshot_file"], "left_anti")
+    dates = lookup_join(left, result.refused.select("snapshot_file", "date_count"), ["snapshot_file"], "left")
+    reason = (
+        F.when(F.col("missing").isNotNull(), F.concat(F.lit("missing columns: "), "missing"))
+        .when(F.col("date_count") > 1, F.concat("date_count", F.lit(" snapshot dates")))
+        .otherwise("no snapshot date")
+    )
+    refused = materialize(dates.select("snapshot_file", reason.alias("reason")), "refused-files")
+    for row in refused.collect():
+        log.warning("refused %s: %s", row["snapshot_file"], row["reason"])
+    return replace(result, refused=refused)
+
+
+def load_export_folder(
+    spark: SparkSession, folder: str, root: str | None = None, loaded_at: dt.datetime | None = None
+) -> DataFrame:
+    """The fact, with names, after loading the delivered CSV exports on top of the stored warehouse."""
+    from petledger.session import run_dir
+
+    wh = stored_warehouse(spark, folder, root or run_dir(spark, "warehouse"))
+    load_exports(wh, TB.export_files(spark, folder), loaded_at)
+    return _fact_with_names(wh)
+
+
+def load_history(
+    spark: SparkSession, folder: str, root: str | None = None, loaded_at: dt.datetime | None = None
+) -> DataFrame:
+    """Every animal on every day it was listed, with the day its row held until, after loading all pending files."""
+    from petledger.session import run_dir
+
+    wh = stored_warehouse(spark, folder, root or run_dir(spark, "warehouse"))
+    stored = _fact_with_names(wh).where(F.col("snapshot_date").isNotNull())
+    wh.start_history(stored.withColumn("line_no", F.lit(None).cast("long")))
+    load(wh, TB.snapshot_rows(spark, folder), loaded_at)
+    return H.periods(wh.history())
 
 
 def load_snapshot(
@@ -336,6 +392,35 @@ BACKFILL_SNAPSHOTS_SQL = _load_sql("TRUE") + "SELECT * FROM fact"
 
 LOAD_SNAPSHOT_SQL = _load_sql("snapshot_file = (SELECT max(snapshot_file) FROM snapshot_rows)") + "SELECT * FROM fact"
 
+# Reference SQL (DuckDB): loaded lines and stored rows by day, each until the animal's next day.
+LOAD_HISTORY_SQL = (
+    _load_sql("TRUE")
+    + """, loaded AS (
+  SELECT * EXCLUDE (rn) FROM (
+    SELECT *, row_number() OVER (PARTITION BY pet_id, snapshot_date ORDER BY snapshot_file DESC, line_no DESC) AS rn
+    FROM lines WHERE pet_id <> '' AND snapshot_date IS NOT NULL) WHERE rn = 1
+),
+days AS (
+  SELECT pet_id, name, age, gender, size, status, date_arrived, adopted_date, type, breed, shelter_name, city, state,
+         snapshot_date, snapshot_file FROM loaded
+  UNION ALL
+  SELECT a.pet_id, a.name, a.age, a.gender, a.size, a.status, a.date_arrived, a.adopted_date, t.type, b.breed,
+         s.shelter_name, s.city, s.state, a.snapshot_date, a.snapshot_file
+  FROM stored_animals a
+  LEFT JOIN (SELECT DISTINCT type_id, type FROM stored_pet_types) t ON t.type_id = a.type_id
+  LEFT JOIN (SELECT DISTINCT breed_id, breed FROM stored_breeds) b ON b.breed_id = a.breed_id
+  LEFT JOIN (SELECT DISTINCT shelter_id, shelter_name, city, state FROM stored_shelters) s ON s.shelter_id = a.shelter_id
+  WHERE a.snapshot_date IS NOT NULL
+    AND NOT EXISTS (SELECT 1 FROM loaded l WHERE l.pet_id = a.pet_id AND l.snapshot_date = a.snapshot_date)
+),
+ends AS (
+  SELECT pet_id, snapshot_date, lead(snapshot_date) OVER (PARTITION BY pet_id ORDER BY snapshot_date) AS valid_to
+  FROM (SELECT DISTINCT pet_id, snapshot_date FROM days)
+)
+SELECT d.*, e.valid_to FROM days d JOIN ends e ON e.pet_id = d.pet_id AND e.snapshot_date = d.snapshot_date
+"""
+)
+
 LATEST_ADOPTIONS_AFTER_BACKFILL_SQL = (
     _load_sql("TRUE")
     + """, shelters AS (SELECT shelter_name, shelter_id FROM stored_shelters

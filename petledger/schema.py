@@ -55,6 +55,9 @@ FACT_SCHEMA = T.StructType(
     ]
 )
 
+# Cleaned lines by day, with the names themselves: a history outlives changes of the dimensions.
+HISTORY_SCHEMA = T.StructType([*CLEAN_SCHEMA.fields[2:], *CLEAN_SCHEMA.fields[:2]])
+
 PET_TYPES_SCHEMA = T.StructType([T.StructField("type", T.StringType()), T.StructField("type_id", T.StringType())])
 BREEDS_SCHEMA = T.StructType(
     [T.StructField("breed", T.StringType()), T.StructField("breed_id", T.StringType()), T.StructField("type_id", T.StringType())]

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from petledger.schema import FACT_COLUMNS, LINE_KEY, RAW_COLUMNS
 
 SNAPSHOT_ROWS = "snapshot_rows"
+EXPORT_FILES = "export_files"
 LOADED_SNAPSHOTS = "loaded_snapshots"
 STORED_ANIMALS = "stored_animals"
 STORED_PET_TYPES = "stored_pet_types"
@@ -55,6 +56,11 @@ def loaded_snapshots(spark: SparkSession, folder: str, missing_ok: bool = False)
     )
 
 
+def export_files(spark: SparkSession, folder: str) -> DataFrame:
+    """CSV exports as they were delivered: file name and content."""
+    return spread(read_table(spark, folder, EXPORT_FILES).select("file_name", "content"), ["file_name"])
+
+
 def stored_animals(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, STORED_ANIMALS).select(*FACT_COLUMNS)
 

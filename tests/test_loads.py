@@ -7,14 +7,15 @@ from pyspark.sql import functions as F
 
 from petledger.functions import parse_date, parse_int
 from petledger.functions.keys import UUID_PATTERN
+from petledger.operators import history
 from petledger.operators import views as V
 from petledger.plans import loading, merging, transform, views
 from petledger.plans.loading import load
 from petledger.plans.warehouse import Warehouse
 from petledger.schema import RAW_COLUMNS
-from petledger.sources.csv_snapshot import scan_snapshots
+from petledger.sources.csv_snapshot import read_export_files, scan_snapshots
 from petledger.sources.sinks import read_csv_as_text, write_parquet_and_csv
-from tests.rows import FILE_A, FILE_B, frame, raw_line
+from tests.rows import FILE_A, FILE_B, FILE_C, FILE_D, frame, pet, raw_line
 
 
 def test_line_breaks_at_the_end_are_no_dates_numbers_or_ids(spark):
@@ -93,3 +94,49 @@ def test_count_reports_by_hand(spark):
     assert sorted(rows(V.latest_adoptions_by_shelter(fact, shelters))) == [("Barn", 1), ("Home", 1)]
     assert sorted(rows(V.animals_by_type_by_day(fact, types))) == [(before, "Dog", 1), (day, "Cat", 1), (day, "Dog", 2)]
     assert sorted(rows(V.adoptions_by_shelter_by_day(fact, shelters))) == [(before, "Home", 1), (day, "Barn", 1), (day, "Home", 1)]
+
+
+def test_exports_load_once_and_refusals_name_their_reason(spark, scratch):
+    landing = f"{scratch}/landing"
+    os.makedirs(landing)
+    note = 'said "sit",\r\nthen left ' + "é" * 200_000
+
+    def write(name, header, *lines):
+        with open(f"{landing}/{name}", "w", newline="", encoding="utf-8") as file:
+            csv.writer(file).writerows([header, *lines])
+
+    cells = dict(zip(RAW_COLUMNS, raw_line(FILE_A, 1, 1)[2:])) | {"name": note, "own": "x", "breed": ""}
+    turned = ["own", *reversed(RAW_COLUMNS)]
+    write(FILE_A, turned, [cells[c] for c in turned])
+    write(FILE_B, [c for c in RAW_COLUMNS if c not in ("breed", "city")], ["x"] * 12)
+    write(FILE_C, RAW_COLUMNS, raw_line(FILE_C, 1, 2, date="2024-03-01")[2:], raw_line(FILE_C, 2, 3, date="2024-03-02")[2:])
+    write(FILE_D, RAW_COLUMNS)
+    write("contacts.csv", ["shelter"], ["North"])
+    wh = Warehouse(spark, scratch + "/wh")
+    result = loading.load_exports(wh, read_export_files(spark, landing))
+    assert {tuple(r) for r in result.refused.collect()} == {
+        (FILE_B, "missing columns: breed, city"), (FILE_C, "2 snapshot dates"), (FILE_D, "no snapshot date"),
+    }
+    row = loading.with_names(wh).collect()
+    assert [(r["pet_id"], r["name"], r["breed"], r["shelter_name"]) for r in row] == [(pet(1), note, None, "North")]
+    write(FILE_A, ["nothing"])
+    again = loading.load_exports(wh, read_export_files(spark, landing))
+    assert not again.committed and again.refused.count() == 3
+
+
+def test_the_history_keeps_every_day(spark, scratch):
+    wh = Warehouse(spark, scratch + "/wh")
+    load(wh, frame(spark, [raw_line(FILE_D, 1, 1, date="2024-02-28")]))
+    stored = loading.with_names(wh).withColumn("line_no", F.lit(None).cast("long")).select(*history.HISTORY_COLUMNS)
+    wh.start_history(stored.union(stored))
+    first = [raw_line(FILE_A, 1, 1), raw_line(FILE_A, 2, 1, status="On Hold"), raw_line(FILE_A, 3, 2), raw_line(FILE_A, 4, "")]
+    load(wh, frame(spark, first))
+    load(wh, frame(spark, [*first, raw_line(FILE_B, 1, 1, date="2024-03-02"), raw_line(FILE_B, 2, 2, date=None)]))
+
+    def rows():
+        found = history.periods(wh.history()).collect()
+        return sorted((r["pet_id"][-1], r["snapshot_date"].day, r["status"], r["valid_to"] and r["valid_to"].day) for r in found)
+
+    expected = [("1", 1, "On Hold", 2), ("1", 2, "Available", None), ("1", 28, "Available", 1), ("1", 28, "Available", 1), ("2", 1, "Available", None)]
+    assert sorted(map(str, rows())) == sorted(map(str, expected))
+    assert not load(wh, frame(spark, first)).committed and len(rows()) == 5
