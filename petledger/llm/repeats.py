@@ -1,13 +1,18 @@
 """Passages that documents repeat from each other.
 
-Every text is read as paragraphs of two kinds. Lines of some length are
+Long lines, and blocks of short lines without a blank line between them, are
 compared by similarity: MinHash signatures of their shingles are cut into
-bands, lines that share a band are compared by the exact Jaccard similarity of
-their shingle sets, and similar lines form components. A passage copied into
-the middle of other text shares no line, so paragraphs of fixed length are also
-taken from the places whose shingle hashes are the smallest around them. Such
-places depend on the words near them only, so a copied passage has the same
-ones everywhere, and these paragraphs count as repeated when they are equal.
+bands, paragraphs that share a band are compared by the exact Jaccard
+similarity of their shingle sets, and similar ones form components. A text that
+is short or has neither is one paragraph.
+
+A passage copied into the middle of other text shares no line, so paragraphs
+are also taken between anchors: places whose shingle hashes are the smallest
+around them. Those depend on the words near them only, so a copied passage has
+the same ones everywhere. Paragraphs of fixed length that start at an anchor
+count as repeated when they are equal. Longer stretches from one anchor to
+another may be edited in between: those with the same shingles at both ends
+are compared by Jaccard similarity too.
 
 The document with the smallest id keeps its copy; the others lose theirs.
 """
@@ -31,7 +36,9 @@ SIMILARITY = 0.8
 #: Words of a paragraph, at least; a copied passage of ``MIN_WORDS + SPREAD - 1`` words is always found.
 MIN_WORDS = 32
 SPREAD = 20
-#: Bands of signature rows. Lines of similarity 0.8 share one with a probability of 1 - (1 - 0.8 ** 3) ** 9 > 0.998.
+#: Words from a stretch's first anchor to its last, at least; one edited word leaves it a similarity above 0.8.
+STRETCH = 60
+#: Bands of signature rows. Paragraphs of similarity 0.8 share one with a probability of 1 - (1 - 0.8 ** 3) ** 9 > 0.998.
 BANDS, ROWS = 9, 3
 
 _U = np.uint64
@@ -77,6 +84,9 @@ class Paragraphs:
         self.words = powers.spans(raw.astype(_U) + _U(1), starts, ends)
         places = np.arange(max(0, len(starts) - SHINGLE + 1))
         self.shingles = powers.spans(self.words, places, places + SHINGLE)
+        self.lowest = np.zeros(0, int)
+        if len(places) >= SPREAD:
+            self.lowest = np.lib.stride_tricks.sliding_window_view(self.shingles, SPREAD).argmin(1) + places[: 1 - SPREAD]
 
     def _taken(self, first: np.ndarray, last: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Start and end in characters, and a hash of the words, of paragraphs from word ``first`` to before ``last``."""
@@ -84,24 +94,50 @@ class Paragraphs:
 
     def anchored(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Paragraphs of ``MIN_WORDS`` words that start where the shingle hash is the smallest of ``SPREAD`` neighbours."""
-        order = self.shingles[: max(0, len(self.words) - MIN_WORDS + 1)]
-        if len(order) < SPREAD:
-            return self._taken(*np.zeros((2, 0), int))
-        lowest = np.lib.stride_tricks.sliding_window_view(order, SPREAD).argmin(1)
-        first = np.unique(lowest + np.arange(len(lowest)))
+        first = np.unique(self.lowest[: max(0, len(self.words) - MIN_WORDS - SPREAD + 2)])
         return self._taken(first, first + MIN_WORDS)
 
-    def lines(self) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-        """Lines of at least ``MIN_WORDS`` words, with the first word of each and the word after its last."""
-        first = np.flatnonzero(np.r_[True, self.line[1:] != self.line[:-1]]) if len(self.line) else np.zeros(0, int)
-        last = np.r_[first[1:], len(self.line)].astype(int)[: len(first)]
-        long = last - first >= MIN_WORDS
-        first, last = first[long], last[long]
-        return *self._taken(first, last), first, last
+    def blocks(self) -> tuple[np.ndarray, np.ndarray]:
+        """First word of each long line and block of short lines, and the word after its last; of a short text also the whole."""
+        n = len(self.words)
+        if n < MIN_WORDS:
+            return np.zeros(0, int), np.zeros(0, int)
+        first = np.flatnonzero(np.r_[True, self.line[1:] != self.line[:-1]])
+        long = np.diff(np.r_[first, n]) >= MIN_WORDS
+        apart = np.diff(self.line[first]) > 1
+        first = first[np.r_[True, apart | long[1:] | long[:-1]]]
+        last = np.r_[first[1:], n]
+        kept = last - first >= MIN_WORDS
+        first, last = first[kept], last[kept]
+        if not len(first) or (n < MIN_WORDS + SPREAD - 1 and last[0] - first[0] < n):
+            first, last = np.r_[first, 0], np.r_[last, n]
+        return first, last
+
+    def stretches(self) -> tuple[np.ndarray, np.ndarray]:
+        """First word of each stretch, the smallest of its neighbours on both sides, and the word after its last."""
+        anchors, times = np.unique(self.lowest, return_counts=True)
+        first = anchors[times == SPREAD]
+        to = np.searchsorted(anchors, first + STRETCH)
+        whole = to < len(anchors)
+        return first[whole], anchors[to[whole]] + SHINGLE
+
+    def compared(self) -> tuple[np.ndarray, ...]:
+        """Start, end and content of the paragraphs compared by similarity, their words' bounds, and how many are no stretches."""
+        blocks, stretches = self.blocks(), self.stretches()
+        first, last = (np.r_[a, b] for a, b in zip(blocks, stretches))
+        start, end, content = self._taken(first, last)
+        n = len(blocks[0])
+        content[n:] ^= 1  # a stretch and a line of the same words have different buckets
+        return start, end, content, first, last, n
+
+    def buckets(self, first: np.ndarray, last: np.ndarray, n: int) -> list[np.ndarray]:
+        """The keys under which each paragraph meets similar ones: bands, or a stretch's first and last shingle."""
+        ends = _mixed(self.shingles[first[n:]] * _BASE + self.shingles[last[n:] - SHINGLE]).view(np.int64)
+        return [*bands(self.shingles, first[:n], last[:n]), *ends[:, None]]
 
 
 def bands(shingles: np.ndarray, first: np.ndarray, last: np.ndarray) -> np.ndarray:
-    """The MinHash band keys of lines, a row each; ``first`` and ``last`` bound their words."""
+    """The MinHash band keys of paragraphs, a row each; ``first`` and ``last`` bound their words."""
     if not len(first):
         return np.zeros((0, BANDS), np.int64)
     edges = np.c_[first, last - SHINGLE + 1].ravel()
@@ -113,8 +149,12 @@ def bands(shingles: np.ndarray, first: np.ndarray, last: np.ndarray) -> np.ndarr
     return (keys + np.arange(BANDS, dtype=_U)).view(np.int64)
 
 
+def _readable(text: str | None) -> bool:
+    return bool(text) and len(text) >= 2 * MIN_WORDS - 1
+
+
 def paragraphs(docs: DataFrame) -> DataFrame:
-    """(doc_id, start, end, content, bands, shingles); anchored paragraphs have no bands and shingles."""
+    """(doc_id, start, end, content, buckets); paragraphs that must be equal have no buckets."""
 
     def read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         powers = _Powers()
@@ -122,15 +162,14 @@ def paragraphs(docs: DataFrame) -> DataFrame:
             for at in range(0, len(batch), 500):
                 part, frames = batch.iloc[at : at + 500], []
                 for doc, text in zip(part["doc_id"], part["text"]):
-                    if not text or len(text) < 2 * MIN_WORDS - 1:
+                    if not _readable(text):
                         continue
                     own = Paragraphs(text, powers)
                     start, end, content = own.anchored()
-                    frames.append((np.full(len(start), doc), start, end, content, [None] * len(start), [None] * len(start)))
-                    start, end, content, first, last = own.lines()
-                    sets = [np.unique(own.shingles[a : b - SHINGLE + 1].astype("<u4")).tobytes() for a, b in zip(first, last)]
-                    frames.append((np.full(len(start), doc), start, end, content, list(bands(own.shingles, first, last)), sets))
-                columns = ["doc_id", "start", "end", "content", "bands", "shingles"]
+                    frames.append((np.full(len(start), doc), start, end, content, [None] * len(start)))
+                    start, end, content, *bounds = own.compared()
+                    frames.append((np.full(len(start), doc), start, end, content, own.buckets(*bounds)))
+                columns = ["doc_id", "start", "end", "content", "buckets"]
                 if frames:
                     yield pd.DataFrame({
                         c: np.concatenate(x) if i < 4 else [y for z in x for y in z] for i, (c, x) in enumerate(zip(columns, zip(*frames)))
@@ -138,12 +177,35 @@ def paragraphs(docs: DataFrame) -> DataFrame:
 
     return (
         docs.where("doc_id is not null").select(F.col("doc_id").cast("long"), "text")
-        .mapInPandas(read, "doc_id long, start int, end int, content long, bands array<long>, shingles binary")
+        .mapInPandas(read, "doc_id long, start int, end int, content long, buckets array<long>")
     )
 
 
+def shingle_sets(docs: DataFrame, wanted: DataFrame) -> DataFrame:
+    """(member, shingles) for each paragraph in ``wanted`` (doc_id, content), read from the texts again.
+
+    Few paragraphs share a bucket with another, so sets are not kept for all.
+    """
+
+    def read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        powers = _Powers()
+        for batch in batches:
+            found = []
+            for text, contents in zip(batch["text"], batch["contents"]):
+                if _readable(text):
+                    own = Paragraphs(text, powers)
+                    _, _, content, first, last, _ = own.compared()
+                    for i in np.flatnonzero(np.isin(content, contents)):
+                        found.append((content[i], np.unique(own.shingles[first[i] : last[i] - SHINGLE + 1].astype("<u4")).tobytes()))
+            yield pd.DataFrame(found, columns=["member", "shingles"])
+
+    asked = wanted.groupBy("doc_id").agg(F.collect_set("content").alias("contents"))
+    texts = docs.select(F.col("doc_id").cast("long"), "text").join(asked, "doc_id").select("text", "contents")
+    return texts.mapInPandas(read, "member long, shingles binary").groupBy("member").agg(F.min("shingles").alias("shingles"))
+
+
 def _similar(builds: list[tuple], queries: list[tuple], among: bool) -> Iterator[tuple[int, int]]:
-    """Links between lines whose shingle sets are similar, leaving out those that connect nothing new."""
+    """Links between paragraphs whose shingle sets are similar, leaving out those that connect nothing new."""
     sets, seen = Sets(), []
     for own, rows in ((among, builds), (True, queries)):
         compared = seen if own and rows is builds else list(seen)
@@ -171,29 +233,27 @@ def find_repeats(docs: DataFrame) -> DataFrame:
     passages, nor has an empty table.
     """
     found = materialize(paragraphs(docs), "paragraphs")
-    anchored = found.where("shingles is null").select("doc_id", "start", "end", "content")
-    lines = found.where("shingles is not null")
+    anchored = found.where("buckets is null").select("doc_id", "start", "end", "content")
+    compared = found.where("buckets is not null")
 
     equal = anchored.groupBy("content").agg(F.min("doc_id").alias("kept_doc_id"), F.max("doc_id").alias("last"))
     copied = anchored.join(equal.where("last > kept_doc_id").drop("last"), "content")
 
     distinct = materialize(
-        lines.groupBy("content").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"), F.min("bands").alias("bands")), "lines"
+        compared.groupBy("content").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"), F.min("buckets").alias("buckets")),
+        "distinct-paragraphs",
     )
-    members = distinct.select(F.explode("bands").alias("bucket"), F.col("content").alias("member"))
+    members = distinct.select(F.explode("buckets").alias("bucket"), F.col("content").alias("member"))
     colliding = materialize(shared(members), "candidates")
-    sets = (
-        lines.join(colliding.select(F.col("member").alias("content")).distinct(), "content", "left_semi")
-        .groupBy("content").agg(F.min("shingles").alias("shingles"))
-        .withColumnRenamed("content", "member")
-    )
+    wanted = distinct.join(colliding.select(F.col("member").alias("content")).distinct(), "content", "left_semi")
+    sets = shingle_sets(docs, wanted.select(F.col("first").alias("doc_id"), "content"))
     labels = components(link(colliding.join(sets, "member").select("bucket", "n", "member", "shingles"), _similar, 2000))
-    named = distinct.drop("bands").join(labels.withColumnRenamed("node", "content"), "content", "left").withColumn(
+    named = distinct.drop("buckets").join(labels.withColumnRenamed("node", "content"), "content", "left").withColumn(
         "component", F.coalesce("component", "content")
     )
     groups = named.groupBy("component").agg(F.min("first").alias("kept_doc_id"), F.max("last").alias("end_doc"))
     repeated = named.join(groups.where("end_doc > kept_doc_id"), "component").select("content", "kept_doc_id")
-    similar = lines.select("doc_id", "start", "end", "content").join(repeated, "content")
+    similar = compared.select("doc_id", "start", "end", "content").join(repeated, "content")
 
     columns = ["doc_id", "start", "end", "kept_doc_id"]
     return copied.select(columns).unionByName(similar.select(columns)).where("doc_id != kept_doc_id")

@@ -50,3 +50,25 @@ def test_large_groups_of_similar_lines_are_whole(spark):
         rows.append((i, " ".join(copy)))
     got = merged(find_repeats(spark.createDataFrame(rows, "doc_id long, text string"))).collect()
     assert sorted(r["doc_id"] for r in got) == list(range(1, 300))
+
+
+def test_edited_and_wrapped_passages_are_found(spark):
+    rng = random.Random(12)
+    wrapped = lambda words, n: "\n".join(" ".join(words[i : i + n]) for i in range(0, len(words), n))
+    edit = lambda words, *at: ["new" if i in at else w for i, w in enumerate(words)]
+    block, inner, short = prose(rng, 50), prose(rng, 400), prose(rng, 40)
+    texts = {
+        1: "one\n\n" + wrapped(block, 9) + "\n\ntwo",
+        2: "three\n\n" + wrapped(edit(block, 25), 8) + "\n\nfour",
+        3: " ".join(prose(rng, 70) + inner + prose(rng, 70)),
+        4: " ".join(prose(rng, 90) + edit(inner, *range(40, 400, 80)) + prose(rng, 90)),
+        5: wrapped(short, 6).replace("\n", "\n\n"),
+        6: wrapped(short, 6).replace("\n", "\n\n"),
+    }
+    docs = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
+    left = {r["doc_id"]: r["text"] for r in remove_repeats(docs).collect()}
+    assert all(left[i] == texts[i] for i in (1, 3, 5))
+    assert left[2].split() == ["three", "four"] and left[6] == ""
+    words = left[4].split()
+    assert words[:90] == texts[4].split()[:90] and words[-90:] == texts[4].split()[-90:]
+    assert words.count("new") <= 2
