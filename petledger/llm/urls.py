@@ -5,8 +5,9 @@ order, one of accepted URLs and one of rejected ones, tell how much better a URL
 fits one or the other, for each of its characters. A character's probability
 is smoothed with that after the next shorter context, down to an even chance.
 
-The models read the subdomain and the path after its first part. Rules test
-the rest, and a model that saw it would only repeat them beyond their reach.
+The whole host and path are scored. The models learn from each decided URL
+without the part that its rule tested: a model that saw it would only repeat
+the rules beyond their reach.
 Digits all read as 0: numbers in URLs are ids and dates, which say nothing about
 the next URL. That leaves far fewer different URLs to score.
 
@@ -44,17 +45,25 @@ def host_and_path(url: Column) -> tuple[Column, Column]:
     return F.translate(host, _UPPER, _LOWER), path
 
 
+def _covering(host: Column, path: Column, rules: dict[tuple[str, str], bool]) -> list[tuple[Column, str, str]]:
+    """Whether each rule covers the URL, with the rule's host and path, longest first."""
+    longest_first = sorted(rules, key=lambda x: -len("".join(x)))
+    return [(((host == h) | host.endswith(f".{h}")) & path.startswith(p), h, p) for h, p in longest_first]
+
+
 def matching_rule(host: Column, path: Column, rules: dict[tuple[str, str], bool]) -> Column:
     """The longest rule that covers the URL, or null."""
-    longest_first = sorted(rules, key=lambda x: -len("".join(x)))
-    covers = [((host == h) | host.endswith(f".{h}")) & path.startswith(p) for h, p in longest_first]
-    return F.coalesce(*[F.when(c, F.lit(h + p)) for c, (h, p) in zip(covers, longest_first)], F.lit(None).cast("string"))
+    return F.coalesce(*[F.when(c, F.lit(h + p)) for c, h, p in _covering(host, path, rules)], F.lit(None).cast("string"))
+
+
+def _untested(host: Column, path: Column, rules: dict[tuple[str, str], bool]) -> Column:
+    """The URL without what its rule tested, but for the slash between host and path; null without a rule."""
+    rest = lambda h, p: F.concat(F.left(host, F.length(host) - len(h)), F.substring(path, max(len(p), 1), 2**31 - 1))
+    return F.coalesce(*[F.when(c, rest(h, p)) for c, h, p in _covering(host, path, rules)], F.lit(None).cast("string"))
 
 
-def _read_part(host: Column, path: Column) -> Column:
-    """What the models read of a URL."""
-    subdomain = F.left(host, F.length(host) - F.length(F.substring_index(host, ".", -2)))
-    return F.translate(F.concat(subdomain, F.regexp_replace(path, r"\A/[^/]*+", "")), "123456789", "0" * 9)
+def _read(url: Column) -> Column:
+    return F.translate(url, "123456789", "0" * 9)
 
 
 def _strings(urls: DataFrame) -> DataFrame:
@@ -119,7 +128,7 @@ def _threshold(scored: DataFrame) -> float:
 def filter_urls(pages: DataFrame, rules: dict[tuple[str, str], bool] | None = None) -> DataFrame:
     """``pages`` with ``host``, ``path``, ``rule``, ``score`` and ``verdict``, which is allow or block.
 
-    What the model reads of a URL is scored once, however many pages share it. URLs without
+    URLs that differ only in digits are scored once, however many pages share them. URLs without
     a rule are blocked when their score is below the threshold, and allowed if
     the rules decide no URL to learn from. Null and empty URLs and URLs
     without ``://`` have no characters to score and are judged like a score of
@@ -130,13 +139,15 @@ def filter_urls(pages: DataFrame, rules: dict[tuple[str, str], bool] | None = No
     host, path = host_and_path(F.col("url"))
     pages = pages.withColumns({"host": host, "path": path}).withColumn("rule", matching_rule(F.col("host"), F.col("path"), rules))
     allowed = F.col("rule").isin([h + p for (h, p), good in rules.items() if good])
-    pages = pages.drop("score").withColumn("_url", _read_part(F.col("host"), F.col("path")))
-    held_out = F.pmod(F.xxhash64("_url"), F.lit(HELD_OUT)) == 0
-    each = pages.groupBy(F.col("_url").alias("url"), allowed.alias("accepted"), held_out.alias("held_out"))
+    pages = pages.drop("score").withColumn("_url", _read(F.concat("host", "path")))
+    untested = _read(_untested(F.col("host"), F.col("path"), rules))
+    each = pages.groupBy("_url", untested.alias("url"), allowed.alias("accepted"))
     urls = materialize(each.agg(F.count(F.lit(1)).alias("pages")), "urls")
-    ruled = urls.where("accepted is not null")
-    scored = materialize(score(urls.select("url").distinct(), fit(ruled.where("not held_out"))), "url-scores")
-    least = _threshold(ruled.where("held_out").join(scored, "url"))
+    ruled = urls.where("accepted is not null").groupBy("url", "accepted").agg(F.sum("pages").alias("pages"))
+    held_out = F.pmod(F.xxhash64("url"), F.lit(HELD_OUT)) == 0
+    scoring = urls.select(F.col("_url").alias("url")).union(ruled.where(held_out).select("url")).distinct()
+    scored = materialize(score(scoring, fit(ruled.where(~held_out))), "url-scores")
+    least = _threshold(ruled.where(held_out).join(scored, "url"))
     verdict = F.when(F.col("rule").isNotNull(), allowed).otherwise(F.col("score") >= F.lit(least))
     joined = pages.join(scored.withColumnRenamed("url", "_url"), "_url").drop("_url")
     return joined.withColumn("verdict", F.when(verdict, "allow").otherwise("block"))

@@ -33,3 +33,13 @@ def test_model_separates_held_out_urls(spark):
     got = filter_urls(spark.createDataFrame(rows, "page_id long, url string, good boolean"), rules).where("rule is null").collect()
     right = sum((r["verdict"] == "allow") == r["good"] for r in got)
     assert right / len(got) > 0.95
+
+
+def test_model_reads_the_whole_host_and_path(spark):
+    rng = random.Random(7)
+    word = lambda good: "".join(rng.choices("abcdefgh" if good else "stuvwxyz", k=7))
+    rows = [(f"http://{word(i % 2 == 0)}.{'ok' if i % 2 == 0 else 'bad'}/{word(i % 2 == 0)}", None) for i in range(1000)]
+    rows += [(f"http://{word(i % 2 == 0)}.com/{word(i % 2 == 0)}", i % 2 == 0) for i in range(200)]
+    rules = {("ok", "/"): True, ("bad", "/"): False}
+    got = filter_urls(spark.createDataFrame(rows, "url string, good boolean"), rules).where("rule is null").collect()
+    assert len(got) == 200 and sum((r["verdict"] == "allow") == r["good"] for r in got) > 190
