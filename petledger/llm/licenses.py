@@ -2,7 +2,8 @@
 
 Three base phrases always count. Beyond them, every way of naming a license is
 combined with every way of granting one into a rule: a regular expression over
-the text's words. A rule is tried only on texts that hold its keyword. Where
+the text's words. Licenses are also known by sentences of their own text, by
+the headers they ask for and by their web addresses. A rule is tried only on texts that hold its keyword. Where
 detections overlap, the more specific rule wins: one that lies within a
 detection of higher priority is dropped.
 """
@@ -25,25 +26,25 @@ BASE = {"under the mit license": "mit", "apache license version 2": "apache-2",
 #: Label -> the ways to name the license, as expressions over lower-case words.
 NAMES = {
     "mit": ["mit", "mit expat", "expat"],
-    "apache-2": ["apache(?: software)?(?: license)?(?: version| v)? 2(?: 0)?", "apache 2(?: 0)?"],
-    "apache-1.1": ["apache(?: software)?(?: license)?(?: version| v)? 1 1"],
-    "gpl-2": ["gnu general public license(?: version| v)? 2(?: 0)?", "gpl ?v? ?2(?: 0)?"],
-    "gpl-3": ["gnu general public license(?: version| v)? 3(?: 0)?", "gpl ?v? ?3(?: 0)?"],
+    "apache-2": ["apache(?: software)?(?: license)?(?: version | v ?| )2(?: 0)?", "apache 2(?: 0)?"],
+    "apache-1.1": ["apache(?: software)?(?: license)?(?: version | v ?| )1 1"],
+    "gpl-2": ["gnu general public license(?: version | v ?| )2(?: 0)?", "gpl ?v? ?2(?: 0)?"],
+    "gpl-3": ["gnu general public license(?: version | v ?| )3(?: 0)?", "gpl ?v? ?3(?: 0)?"],
     "gpl": ["gnu general public license", "gpl"],
-    "lgpl-2.1": ["gnu lesser general public license(?: version| v)? 2 1", "lgpl ?v? ?2 1"],
-    "lgpl-3": ["gnu lesser general public license(?: version| v)? 3(?: 0)?", "lgpl ?v? ?3(?: 0)?"],
-    "agpl-3": ["gnu affero general public license(?: version| v)? 3(?: 0)?", "agpl ?v? ?3(?: 0)?"],
+    "lgpl-2.1": ["gnu lesser general public license(?: version | v ?| )2 1", "lgpl ?v? ?2 1"],
+    "lgpl-3": ["gnu lesser general public license(?: version | v ?| )3(?: 0)?", "lgpl ?v? ?3(?: 0)?"],
+    "agpl-3": ["gnu affero general public license(?: version | v ?| )3(?: 0)?", "agpl ?v? ?3(?: 0)?"],
     "fdl": ["gnu free documentation license", "gfdl"],
     "bsd-2-clause": ["bsd 2 clause", "simplified bsd", "freebsd"],
     "bsd-3-clause": ["bsd 3 clause", "new bsd", "modified bsd", "revised bsd"],
     "bsd": ["bsd", "bsd style"],
     "isc": ["isc", "internet systems consortium"],
-    "mpl-2": ["mozilla public license(?: version| v)? 2(?: 0)?", "mpl ?v? ?2(?: 0)?"],
-    "mpl-1.1": ["mozilla public license(?: version| v)? 1 1", "mpl ?v? ?1 1"],
-    "epl-2": ["eclipse public license(?: version| v)? 2(?: 0)?", "epl ?v? ?2(?: 0)?"],
-    "epl-1": ["eclipse public license(?: version| v)? 1(?: 0)?", "epl ?v? ?1(?: 0)?"],
+    "mpl-2": ["mozilla public license(?: version | v ?| )2(?: 0)?", "mpl ?v? ?2(?: 0)?"],
+    "mpl-1.1": ["mozilla public license(?: version | v ?| )1 1", "mpl ?v? ?1 1"],
+    "epl-2": ["eclipse public license(?: version | v ?| )2(?: 0)?", "epl ?v? ?2(?: 0)?"],
+    "epl-1": ["eclipse public license(?: version | v ?| )1(?: 0)?", "epl ?v? ?1(?: 0)?"],
     "cddl": ["common development and distribution license", "cddl"],
-    "artistic-2": ["artistic license 2(?: 0)?", "perl artistic"],
+    "artistic-2": ["artistic license(?: version | v ?| )2(?: 0)?", "perl artistic"],
     "zlib": ["zlib", "zlib libpng"],
     "boost": ["boost software", "bsl 1 0"],
     "unlicense": ["unlicense"],
@@ -77,6 +78,55 @@ OTHERS = [
     ("all rights reserved", "rights reserved", "all-rights-reserved", 0.6),
 ]
 
+_GNU = "general public license as published by the free software foundation (?:either )?version"
+_CC = "creativecommons org licen[sc]es"
+#: Sentences of license texts and headers, titles and web addresses: expression, keyword, label, confidence. Of equal confidence, the more specific one comes first.
+SIGNATURES = [
+    ("permission is hereby granted free of charge to any person or organization obtaining a copy", "permission is hereby", "boost", 0.95),
+    ("permission is hereby granted free of charge", "permission is hereby", "mit", 0.9),
+    ("permission to use copy modify and (?:or )?distribute this software for any purpose", "permission to use", "isc", 0.9),
+    ("neither the name of (?:\\S+ ){1,20}?(?:nor the names of its|contributors|may be used)", "neither the name", "bsd-3-clause", 0.9),
+    ("redistribution and use in source and binary forms", "redistribution and use", "bsd", 0.85),
+    (f"gnu affero {_GNU} 3", "free software foundation", "agpl-3", 0.95),
+    (f"gnu lesser {_GNU} 3", "free software foundation", "lgpl-3", 0.95),
+    (f"gnu lesser {_GNU} 2 1", "free software foundation", "lgpl-2.1", 0.95),
+    (f"gnu {_GNU} 3", "free software foundation", "gpl-3", 0.95),
+    (f"gnu {_GNU} 2", "free software foundation", "gpl-2", 0.95),
+    ("gnu affero general public license(?: version | v ?| )3", "gnu affero", "agpl-3", 0.8),
+    ("gnu lesser general public license(?: version | v ?| )3", "gnu lesser", "lgpl-3", 0.8),
+    ("gnu lesser general public license(?: version | v ?| )2 1", "gnu lesser", "lgpl-2.1", 0.8),
+    ("gnu general public license(?: version | v ?| )3", "gnu general", "gpl-3", 0.8),
+    ("gnu general public license(?: version | v ?| )2", "gnu general", "gpl-2", 0.8),
+    ("apache license(?: version | v ?| )2(?: 0)?", "apache license", "apache-2", 0.8),
+    ("subject to the terms of the mozilla public license(?: version | v ?| )2(?: 0)?", "mozilla public", "mpl-2", 0.95),
+    ("subject to the (?:terms of the )?mozilla public license(?: version | v ?| )1 1", "mozilla public", "mpl-1.1", 0.95),
+    ("this is free and unencumbered software released into the public domain", "free and unencumbered", "unlicense", 0.95),
+    ("altered source versions must be plainly marked as such", "altered source versions", "zlib", 0.9),
+    ("you just do what the fuck you want to", "you just do what", "wtfpl", 0.9),
+    *[(f"{_CC} {x.replace('-', ' ')}(?: \\d \\d)?", "creativecommons org", f"cc-{x}", 0.95) for x in ("by-nc-nd", "by-nc-sa", "by-nc", "by-nd", "by-sa", "by")],
+    ("creativecommons org publicdomain zero(?: 1 0)?", "creativecommons org", "cc0", 0.95),
+    ("creativecommons org publicdomain mark(?: 1 0)?", "creativecommons org", "public-domain", 0.9),
+    ("apache org licenses license 2 0", "apache org", "apache-2", 0.95),
+    ("gnu org licenses (?:old licenses )?agpl(?: 3 0)?", "gnu org", "agpl-3", 0.95),
+    ("gnu org licenses (?:old licenses )?lgpl 2 1", "gnu org", "lgpl-2.1", 0.95),
+    ("gnu org licenses lgpl 3 0", "gnu org", "lgpl-3", 0.95),
+    ("gnu org licenses (?:old licenses )?gpl 2 0", "gnu org", "gpl-2", 0.95),
+    ("gnu org licenses gpl 3 0", "gnu org", "gpl-3", 0.95),
+    ("gnu org licenses fdl(?: 1 \\d)?", "gnu org", "fdl", 0.95),
+    ("mozilla org (?:en us )?mpl 2 0", "mozilla org", "mpl-2", 0.95),
+    ("mozilla org (?:en us )?mpl 1 1", "mozilla org", "mpl-1.1", 0.95),
+    ("eclipse org legal epl (?:v20|2 0)", "eclipse org", "epl-2", 0.95),
+    ("eclipse org legal epl v10", "eclipse org", "epl-1", 0.95),
+    ("boost org license 1 0", "boost org", "boost", 0.95),
+    ("opendatacommons org licenses odbl", "opendatacommons org", "odbl", 0.95),
+    ("scripts sil org ofl", "sil org", "ofl", 0.95),
+    ("unlicense org", "unlicense org", "unlicense", 0.9),
+    *[
+        (f"opensource org licenses? {x}", "opensource org", label, 0.95)
+        for x, label in (("mit", "mit"), ("isc", "isc"), ("zlib", "zlib"), ("apache 2 0", "apache-2"), ("bsd 2 clause", "bsd-2-clause"), ("bsd 3 clause", "bsd-3-clause"))
+    ],
+]
+
 _LOWER = bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ", b"abcdefghijklmnopqrstuvwxyz")
 #: ASCII capitals to lower case, other ASCII characters that are no letters or digits to spaces.
 _TO_WORDS = bytes(c if (b < 128 and chr(c).isalnum()) or b > 127 else 32 for b, c in enumerate(_LOWER))
@@ -98,7 +148,7 @@ def rules() -> list[Rule]:
         for label, names in NAMES.items()
         for name in names
     ]
-    made += [(c, Rule(keyword, re.compile(f"(?<= ){x}(?= )"), label, c)) for x, keyword, label, c in OTHERS]
+    made += [(c, Rule(keyword, re.compile(f"(?<= ){x}(?= )"), label, c)) for x, keyword, label, c in SIGNATURES + OTHERS]
     return [rule for _, rule in sorted(made, key=lambda x: -x[0])]
 
 
@@ -108,6 +158,12 @@ def words_of(text: str | None) -> bytes:
     return b" %b " % b" ".join(found) if found else b" "
 
 
+#: A text without any of these has no license statement.
+_HINTS = tuple(
+    {b"licen", b" cc ", b"spdx", b"public domain", b"under ", b"rights reserved", b"subject to"} | {x[1].encode() for x in SIGNATURES}
+)
+
+
 class Detection(NamedTuple):
     first: int
     last: int
@@ -130,7 +186,7 @@ def scan(text: str | None) -> tuple:
     """(n_words, n_base, first_word, last_word, base_labels, labels, score) of a text."""
     joined = words_of(text)
     n_words = joined.count(b" ") - 1
-    if not any(x in joined for x in (b"licen", b" cc ", b"spdx", b"public domain", b"under ", b"rights reserved", b"subject to")):
+    if not any(x in joined for x in _HINTS):
         return n_words, 0, None, None, "", "", 0.0
     read = joined.decode()
     base = [(read.count(" ", 0, m.start()), label) for x, label in BASE.items() for m in re.finditer(f" (?={x} )", read)]

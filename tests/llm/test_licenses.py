@@ -46,3 +46,18 @@ def test_scan_in_spark(spark):
     got = [tuple(r)[:6] for r in find_licenses(docs).collect()]
     assert sorted(map(str, got)) == sorted(str((i, *plain_base(t))) for i, t in [*enumerate(TEXTS), (None, "a"), (3, TEXTS[3])])
     assert find_licenses(docs.limit(0)).count() == 0
+
+
+@pytest.mark.parametrize(
+    ("text", "labels"),
+    [
+        ("Permission is hereby granted, free of charge, to any person obtaining a copy", "mit"),
+        ("Redistribution and use in source and binary forms, with or without modification", "bsd"),
+        ("See https://creativecommons.org/licenses/by-nc/4.0/.", "cc-by-nc"),
+        ("Licensed under the Apache License v2.0", "apache-2"),
+        ("Licensed under the GNU General Public License v3", "gpl-3"),
+        ("Permission was granted, free of charge, to enter.", ""),
+    ],
+)
+def test_license_texts_and_addresses_are_known(text, labels):
+    assert scan(text)[5] == labels and (scan(text)[6] > 0) == bool(labels)
