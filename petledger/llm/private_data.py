@@ -6,7 +6,11 @@ seed make a pattern, and the other tokens with digits that follow the same
 pattern are its instances. Patterns and instances score each other for a few
 rounds: a pattern is worth the mean of its instances, an instance what its
 patterns are worth. Tokens that follow a pattern of high score are personal
-data as well.
+data as well. Tokens of few digits are mostly plain numbers, so they need a
+pattern that scores higher still with all of them among its instances.
+
+The words before a token are read across earlier identifiers, so every item of
+a list has the context of the first.
 
 Everything is built-in functions on columns. Spans are counted in code points.
 """
@@ -26,27 +30,30 @@ FORMATS = {
     "card": r"[0-9](?:[\x20-]?[0-9])++",
     "phone": r"\+[0-9][\x20().0-9-]+[0-9]",
 }
-#: A token that may identify someone: letters, digits and hyphens with at least six digits.
-TOKEN = r"(?<![A-Za-z0-9])(?=(?:[A-Za-z-]*+[0-9]){6})[A-Za-z0-9](?:-?[A-Za-z0-9])*+"
+#: A token that may identify someone: letters, digits and hyphens with at least one digit.
+TOKEN = r"(?<![A-Za-z0-9])(?=[A-Za-z]*+(?:-[A-Za-z]++)*+-?[0-9])[A-Za-z0-9](?:-?[A-Za-z0-9])*+"
+#: Digits of a token that any announcing pattern decides on, at least; for others the pattern must be sure.
+DIGITS = 6
 _PART = "0*(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[0-9]{1,2})"
 _FOUND = "array<struct<start:int,end:int,value:string,before:string>>"
 
-#: Rounds of scoring, the score a pattern needs, and the different seeds that it needs.
-ROUNDS, SCORE, SEEDS = 3, 0.6, 5
+#: Rounds of scoring, the score a pattern needs, the score of a sure one, and the different seeds that it needs.
+ROUNDS, SCORE, SURE, SEEDS = 3, 0.6, 0.9, 5
 
 
 def located(text: Column, pattern: str) -> Column:
-    """Every match of ``pattern``, leftmost first, as (start, end, value, before); ``before`` ends the text between it and the last."""
+    """Every match of ``pattern``, leftmost first, as (start, end, value, before); ``before`` ends the text before it, without earlier matches."""
 
     def placed(matches: Column, gaps: Column) -> Column:
         def add(done: Column, i: Column) -> Column:
             gap, value = F.get(gaps, i), F.get(matches, i)
             start = done["at"] + F.length(gap)
             end = start + F.length(value)
-            one = F.struct(start.alias("start"), end.alias("end"), value.alias("value"), F.right(gap, F.lit(60)).alias("before"))
-            return F.struct(end.alias("at"), F.concat(done["found"], F.array(one)).alias("found"))
+            before = F.right(F.concat(done["before"], F.lit(" "), F.right(gap, F.lit(60))), F.lit(60))
+            one = F.struct(start.alias("start"), end.alias("end"), value.alias("value"), before.alias("before"))
+            return F.struct(end.alias("at"), before.alias("before"), F.concat(done["found"], F.array(one)).alias("found"))
 
-        begin = F.struct(F.lit(0).alias("at"), F.array().cast(_FOUND).alias("found"))
+        begin = F.struct(F.lit(0).alias("at"), F.lit("").alias("before"), F.array().cast(_FOUND).alias("found"))
         return F.aggregate(F.sequence(F.lit(0), F.size(matches) - 1), begin, add, lambda x: x["found"])
 
     none = F.array().cast(_FOUND)
@@ -67,8 +74,9 @@ def _valid(kind: str, value: Column) -> Column:
 
 
 def _contexts(before: Column) -> Column:
-    """The last word before a token, and the last two."""
-    last = [F.regexp_extract(F.lower(before), rf"({x}\p{{L}}++)\P{{L}}*+\z", 1) for x in ("", r"(?<!\p{L})\p{L}++\P{L}++")]
+    """The last word before a token, and the last two, passing over addresses and words with digits."""
+    plain = F.regexp_replace(F.lower(before), r"(?<!\S)[^\s0-9@]*+[0-9@]\S*+", " ")
+    last = [F.regexp_extract(plain, rf"({x}\p{{L}}++)\P{{L}}*+\z", 1) for x in ("", r"(?<!\p{L})\p{L}++\P{L}++")]
     return F.array_distinct(F.filter(F.array(last[0], F.regexp_replace(last[1], r"\P{L}+", " ")), lambda x: x != ""))
 
 
@@ -90,19 +98,33 @@ def find_formats(docs: DataFrame) -> DataFrame:
     return docs.withColumns({"spans": spans, "_digest": F.md5(text.cast("binary"))}).withColumn("tokens", F.filter(described(len(FORMATS), located(text, TOKEN)), free))
 
 
+def _few_digits(value: Column) -> Column:
+    return F.length(F.regexp_replace(value, "[^0-9]", "")) < DIGITS
+
+
 def learn(found: DataFrame) -> DataFrame:
-    """(pattern): contexts that announce personal data, from the ``spans`` and ``tokens`` of all texts."""
+    """(pattern, few): contexts that announce personal data, from the ``spans`` and ``tokens`` of all texts.
+
+    ``few`` tells whether a row holds for tokens of few digits or for the others.
+    """
     each = found.select(F.explode(F.concat("spans", "tokens")).alias("x"))
     edges = materialize(
         each.select(F.explode("x.contexts").alias("pattern"), "x.value", (F.col("x.kind") < len(FORMATS)).cast("double").alias("seed")).distinct(),
         "patterns",
     )
+    usual = _announcing(edges.where((F.col("seed") == 1) | ~_few_digits(F.col("value"))), SCORE)
+    both = usual.withColumn("few", F.lit(False)).union(_announcing(edges, SURE).withColumn("few", F.lit(True)))
+    return materialize(both, "announcing-patterns")
+
+
+def _announcing(edges: DataFrame, least: float) -> DataFrame:
+    """(pattern): those worth ``least`` after some rounds of scoring ``edges`` (pattern, value, seed)."""
     values = edges.select("value", F.col("seed").alias("score")).distinct()
     for left in reversed(range(ROUNDS)):
         patterns = edges.join(values, "value").groupBy("pattern").agg(F.avg("score").alias("worth"), F.sum("seed").alias("seeds"))
         if left:
             values = edges.join(patterns, "pattern").groupBy("value").agg(F.greatest(F.max("seed"), F.avg("worth")).alias("score"))
-    return materialize(patterns.where((F.col("worth") >= SCORE) & (F.col("seeds") >= SEEDS)).select("pattern"), "announcing-patterns")
+    return patterns.where((F.col("worth") >= least) & (F.col("seeds") >= SEEDS)).select("pattern")
 
 
 def discover(found: DataFrame, seen: DataFrame) -> DataFrame:
@@ -112,8 +134,10 @@ def discover(found: DataFrame, seen: DataFrame) -> DataFrame:
     have any. Tokens meet the patterns in a join and return to their texts by
     digest, so there may be any number of patterns.
     """
-    tokens = seen.select("_digest", F.explode("tokens").alias("token")).withColumn("pattern", F.explode("token.contexts"))
-    following = tokens.join(learn(seen), "pattern", "left_semi").groupBy("_digest").agg(F.collect_set("token").alias("_more"))
+    tokens = seen.select("_digest", F.explode("tokens").alias("token")).withColumns(
+        {"pattern": F.explode("token.contexts"), "few": _few_digits(F.col("token.value"))}
+    )
+    following = tokens.join(learn(seen), ["pattern", "few"], "left_semi").groupBy("_digest").agg(F.collect_set("token").alias("_more"))
     spans = F.when(F.col("_more").isNull(), F.col("spans")).otherwise(F.sort_array(F.concat("spans", "_more")))
     return found.join(following, "_digest", "left").withColumn("spans", spans).drop("tokens", "_digest", "_more")
 

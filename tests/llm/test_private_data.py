@@ -57,3 +57,14 @@ def test_contexts_find_identifiers_without_a_format(spark):
     assert left[0] == "text 0 my contact is [email] today"
     assert left[8] == "here my contact is [identifier] ok"
     assert left[9] == "the part has 1234567 pieces" and left[10] is None
+
+
+def test_listed_and_short_identifiers_are_found(spark):
+    # Invented addresses and identifiers.
+    seeds = [f"text {i} my contact is user{i}@example.com today" for i in range(12)]
+    more = ["my contact is AB-1234567, CD-2345678", "my contact is x@example.org, EF-3456789", "my contact is jdoe7", "the part has 12 pieces"]
+    docs = spark.createDataFrame([*enumerate([*seeds, *more])], "doc_id long, text string")
+    left = {r["doc_id"]: r["text"] for r in redact(docs).collect()}
+    assert left[12] == "my contact is [identifier], [identifier]"
+    assert left[13] == "my contact is [email], [identifier]"
+    assert left[14] == "my contact is [identifier]" and left[15] == "the part has 12 pieces"
