@@ -3,9 +3,9 @@
 A run of words is chosen when the smallest of its inner word pairs, by hash,
 stands at either end of it. Whether a run is chosen depends on its own words
 alone, so an edit elsewhere never moves the choice, and the chosen runs of two
-texts can be matched place by place. A fingerprint keeps the smallest hashes
-of the chosen runs; the share that two fingerprints have in common estimates
-how alike their sets of runs are.
+texts can be matched place by place. How alike two texts are is the share of
+all their chosen runs that they have in common, at the same distance from the
+run before. A fingerprint is a short digest of the smallest hashes.
 
 Words are the units, so that texts of all languages with spaces are treated
 alike and a whole text costs a few passes of built-in functions.
@@ -43,24 +43,27 @@ def anchors(text: Column) -> Column:
 
 
 def sketch(text: Column) -> Column:
-    """The smallest hashes of the text's chosen runs, sorted.
+    """A hash for each of the text's chosen runs and its distance from the one before, without repeats.
 
-    A text with words but too few for a run is one run; null, empty and blank
-    texts have an empty sketch. Equal texts have equal sketches.
+    Distances tell where runs stand to each other and stay when a passage
+    moves. A text with words but too few for a run is one run; null, empty and
+    blank texts have an empty sketch. Equal texts have equal sketches.
     """
-    runs = F.transform(anchors(text), lambda x: x["hash"])
-    return let(runs, lambda r: F.when(F.size(r) > 0, F.slice(F.sort_array(F.array_distinct(r)), 1, KEPT)).otherwise(
+
+    def linked(runs: Column) -> Column:
+        return F.transform(runs, lambda x, i: F.xxhash64(x["hash"], x["place"] - F.get(runs, i - 1)["place"]))
+
+    return let(anchors(text), lambda r: F.when(F.size(r) > 0, F.array_distinct(linked(r))).otherwise(
         F.transform(F.filter(F.array(F.array_join(words(text), " ")), lambda x: x != ""), lambda x: F.xxhash64(x))
     ))
 
 
 def likeness(a: Column, b: Column) -> Column:
-    """The estimated share of runs that two sketches have in common, 0 to 1; 1 for two empty ones."""
-    smallest = F.slice(F.sort_array(F.array_union(a, b)), 1, F.greatest(F.size(a), F.size(b)))
-    common = F.size(F.array_intersect(smallest, F.array_intersect(a, b)))
-    return F.when(F.size(a) + F.size(b) == 0, 1.0).otherwise(common / F.greatest(F.size(smallest), F.lit(1)))
+    """The share of runs that two sketches have in common, 0 to 1; 1 for two empty ones."""
+    common = F.size(F.array_intersect(a, b))
+    return F.when(F.size(a) + F.size(b) == 0, 1.0).otherwise(common / F.greatest(F.size(a) + F.size(b) - common, F.lit(1)))
 
 
 def as_text(sketched: Column) -> Column:
-    """A sketch in hexadecimal, 16 digits for each hash."""
-    return F.array_join(F.transform(sketched, lambda x: F.lpad(F.lower(F.hex(x)), 16, "0")), "")
+    """The fingerprint: the sketch's smallest hashes in hexadecimal, 16 digits for each."""
+    return F.array_join(F.transform(F.slice(F.sort_array(sketched), 1, KEPT), lambda x: F.lpad(F.lower(F.hex(x)), 16, "0")), "")

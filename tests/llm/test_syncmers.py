@@ -26,3 +26,14 @@ def test_likeness_follows_what_texts_share(spark):
     docs = spark.createDataFrame([(i, *p) for i, p in enumerate(pairs)], "i long, a string, b string")
     got = [r[0] for r in docs.orderBy("i").select(likeness(sketch(F.col("a")), sketch(F.col("b")))).collect()]
     assert got[0] == 1 and 0.1 < got[1] < 0.65 and got[2] == 0 and got[3:] == [1, 1, 1, 0, 0]
+
+
+def test_long_texts_show_a_shared_passage_and_a_single_edit(spark):
+    rng = random.Random(11)
+    prose = lambda n: [f"w{rng.randrange(10**6)}" for _ in range(n)]
+    passage, a = prose(300), prose(5000)
+    edited = a[:2500] + ["new"] + a[2501:]
+    pairs = [(a + passage + prose(4700), prose(3000) + passage + prose(6700)), (a, edited)]
+    docs = spark.createDataFrame([(i, *(" ".join(x) for x in p)) for i, p in enumerate(pairs)], "i long, a string, b string")
+    got = [r[0] for r in docs.orderBy("i").select(likeness(sketch(F.col("a")), sketch(F.col("b")))).collect()]
+    assert 0.005 < got[0] < 0.03 and 0.99 < got[1] < 1
