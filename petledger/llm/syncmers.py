@@ -7,8 +7,9 @@ texts can be matched place by place. How alike two texts are is the share of
 all their chosen runs that they have in common, at the same distance from the
 run before. A fingerprint is a short digest of the smallest hashes.
 
-Words are the units, so that texts of all languages with spaces are treated
-alike and a whole text costs a few passes of built-in functions.
+Words are the units, so that a whole text costs a few passes of built-in
+functions. Scripts without spaces and very long words, such as encoded data,
+are read by character.
 """
 
 from __future__ import annotations
@@ -16,18 +17,31 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from petledger.llm.text import let, words
+from petledger.llm.text import let
 
 #: Words in a run, and hashes kept in a fingerprint.
 RUN = 6
 KEPT = 32
+#: A word of up to 24 characters, or one character of a longer word or of a script without spaces: Thai to Burmese, Khmer, Japanese and Chinese.
+_SPACE = r"\x20\x09-\x0D"
+_SINGLE = r"\u0E00-\u109F\u1780-\u17FF\u3040-\u30FF\u3400-\u9FFF\uF900-\uFAFF\x{20000}-\x{3FFFF}"
+UNIT = f"[^{_SPACE}{_SINGLE}]{{1,24}}+(?![^{_SPACE}{_SINGLE}])|[^{_SPACE}]"
+
+
+def _units(text: Column) -> Column:
+    """A hash for each word or single character; none for a null text."""
+    return F.transform(F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(UNIT), F.lit(0)), lambda x: F.xxhash64(x))
 
 
 def anchors(text: Column) -> Column:
-    """The chosen runs as an array of (place, hash), ``place`` being the number of the run's first word."""
+    """The chosen runs as an array of (place, hash), ``place`` being the number of the run's first unit."""
+    return _chosen(_units(text))
+
+
+def _chosen(units: Column) -> Column:
 
     def chosen(pairs: Column) -> Column:
-        """``pairs``: a hash for each word and the one after it."""
+        """``pairs``: a hash for each unit and the one after it."""
 
         def run(x: Column, i: Column) -> Column:
             last = F.get(pairs, i + RUN - 2)
@@ -38,24 +52,24 @@ def anchors(text: Column) -> Column:
         placed = F.transform(hashes, lambda x, i: F.struct(i.alias("place"), x.alias("hash")))
         return F.filter(placed, lambda x: x["hash"].isNotNull())
 
-    hashes = F.transform(words(text), lambda x: F.xxhash64(x))
-    return let(hashes, lambda w: let(F.transform(w, lambda x, i: F.xxhash64(x, F.get(w, i + 1))), chosen))
+    return let(units, lambda w: let(F.transform(w, lambda x, i: F.xxhash64(x, F.get(w, i + 1))), chosen))
 
 
 def sketch(text: Column) -> Column:
     """A hash for each of the text's chosen runs and its distance from the one before, without repeats.
 
     Distances tell where runs stand to each other and stay when a passage
-    moves. A text with words but too few for a run is one run; null, empty and
-    blank texts have an empty sketch. Equal texts have equal sketches.
+    moves. Runs also reach over both ends of the text, so that the shortest texts
+    have some. Null, empty and blank texts have an empty sketch. Equal texts
+    have equal sketches.
     """
 
     def linked(runs: Column) -> Column:
         return F.transform(runs, lambda x, i: F.xxhash64(x["hash"], x["place"] - F.get(runs, i - 1)["place"]))
 
-    return let(anchors(text), lambda r: F.when(F.size(r) > 0, F.array_distinct(linked(r))).otherwise(
-        F.transform(F.filter(F.array(F.array_join(words(text), " ")), lambda x: x != ""), lambda x: F.xxhash64(x))
-    ))
+    edge = F.array_repeat(F.lit(0).cast("long"), RUN - 1)
+    reached = let(_units(text), lambda u: F.when(F.size(u) > 0, F.concat(edge, u, edge)).otherwise(u))
+    return let(_chosen(reached), lambda r: F.array_distinct(linked(r)))
 
 
 def likeness(a: Column, b: Column) -> Column:

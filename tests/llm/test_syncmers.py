@@ -37,3 +37,16 @@ def test_long_texts_show_a_shared_passage_and_a_single_edit(spark):
     docs = spark.createDataFrame([(i, *(" ".join(x) for x in p)) for i, p in enumerate(pairs)], "i long, a string, b string")
     got = [r[0] for r in docs.orderBy("i").select(likeness(sketch(F.col("a")), sketch(F.col("b")))).collect()]
     assert 0.005 < got[0] < 0.03 and 0.99 < got[1] < 1
+
+
+def test_texts_without_spaces_and_short_ones_are_compared_in_part(spark):
+    rng = random.Random(13)
+    made = lambda letters, n: "".join(chr(rng.choice(letters)) for _ in range(n))  # made-up text
+    pairs = []
+    for letters in (range(0x4E00, 0x5E00), range(0x0E01, 0x0E2F), range(65, 91)):
+        half = made(letters, 300)
+        pairs.append((half + made(letters, 300), half + made(letters, 300)))
+    pairs.append(("one two three four", "one two five six"))
+    docs = spark.createDataFrame([(i, *p) for i, p in enumerate(pairs)], "i long, a string, b string")
+    got = [r[0] for r in docs.orderBy("i").select(likeness(sketch(F.col("a")), sketch(F.col("b")))).collect()]
+    assert all(0.2 < x < 0.5 for x in got[:3]) and 0 < got[3] < 1
