@@ -4,11 +4,13 @@ The words that a batch of texts brings new are laid into one flat array of
 symbols. In each round every neighbouring pair is looked up by binary search
 among the sorted keys of the vocabulary's merges, and every word merges its
 pair of lowest rank. Encoded words are remembered, so frequent ones cost a
-dictionary lookup.
+dictionary lookup. A word of thousands of letters would need about as many
+rounds; it merges its pairs one by one from a heap instead, with the same result.
 """
 
 from __future__ import annotations
 
+import heapq
 import json
 import os
 import unicodedata
@@ -19,6 +21,8 @@ import pandas as pd
 import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from tokenizers import Regex, Tokenizer
+from tokenizers.pre_tokenizers import Split
 
 from petledger.llm.text import read_table
 
@@ -37,6 +41,8 @@ class WordBPE:
 
     #: Characters of remembered text parts after which the memory starts anew.
     REMEMBERED = 10_000_000
+    #: Characters beyond which a word is merged alone.
+    LONG = 2_000
 
     def __init__(self, file: str) -> None:
         with open(file, encoding="utf-8") as opened:
@@ -53,13 +59,42 @@ class WordBPE:
         self.last = np.array([vocabulary[x + suffix] for x in byte_symbols()], np.int64)
         self.special = {x: np.array([i], "<u4").tobytes() for x, i in special.items()}
         self.special_pattern = regex.compile("(" + "|".join(map(regex.escape, special)) + ")")
-        self.word_pattern = regex.compile(told["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"])
+        pattern = told["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"]
+        self.word_pattern = regex.compile(pattern)
+        self.normalizer = Tokenizer.from_file(file).normalizer
+        self.splitter = Split(Regex(pattern), "removed", invert=True)
         self.tokens = [""] * self.width
         for token, i in [*vocabulary.items(), *special.items()]:
             self.tokens[i] = token
         self.known: dict[str, bytes] = {}
         self.size = 0
 
+    def merge_long(self, word: str) -> bytes:
+        """The ids of one word, merged pair by pair: lowest rank first, then leftmost."""
+        coded = np.frombuffer(word.encode(), np.uint8)
+        symbols = [*self.inner[coded[:-1]].tolist(), int(self.last[coded[-1]])]
+        before, after = list(range(-1, len(symbols) - 1)), [*range(1, len(symbols)), -1]
+        merges = dict(zip(self.keys.tolist(), zip(self.ranks.tolist(), self.merged.tolist())))
+
+        def pair(at: int) -> tuple[int, int, int, int] | None:
+            key = symbols[at] * self.width + symbols[after[at]] if at >= 0 and after[at] >= 0 else -1
+            return (merges[key][0], at, key, merges[key][1]) if key in merges else None
+
+        waiting = [found for found in map(pair, range(len(symbols))) if found]
+        heapq.heapify(waiting)
+        while waiting:
+            rank, at, key, merged = heapq.heappop(waiting)
+            if symbols[at] < 0 or pair(at) != (rank, at, key, merged):
+                continue  # one of the two has merged with another symbol since
+            gone = after[at]
+            symbols[at], symbols[gone], after[at] = merged, -1, after[gone]
+            if after[gone] >= 0:
+                before[after[gone]] = at
+            for changed in (before[at], at):
+                if found := pair(changed):
+                    heapq.heappush(waiting, found)
+        return np.array([x for x in symbols if x >= 0], "<u4").tobytes()
+
     def merge(self, words: list[str]) -> list[bytes]:
         """The ids of each non-empty word."""
         if not words:
@@ -100,13 +135,19 @@ class WordBPE:
             if i % 2:
                 yield piece
             else:
+                if not piece.isascii() and any(unicodedata.category(c) == "Cn" for c in set(piece)):
+                    # Python and ``regex`` may know other characters than the tokenizer's own Unicode tables.
+                    yield from (word for word, _ in self.splitter.pre_tokenize_str(self.normalizer.normalize_str(piece)))
+                    continue
                 lowered = unicodedata.normalize("NFC", piece).replace("Σ", "σ").lower()
                 yield from self.word_pattern.findall(lowered)
 
     def _learn(self, parts: Iterable[str]) -> None:
         split = {x: list(self._words(x)) for x in parts}
         new = list(dict.fromkeys(w for words in split.values() for w in words if w not in self.special))
-        ids = dict(zip(new, self.merge(new))) | self.special
+        long = {w for w in new if len(w) > self.LONG}
+        short = [w for w in new if w not in long]
+        ids = dict(zip(short, self.merge(short))) | {w: self.merge_long(w) for w in long} | self.special
         self.known.update((x, b"".join(map(ids.__getitem__, words))) for x, words in split.items())
         self.size += sum(map(len, split))
 
