@@ -10,6 +10,11 @@ from petledger.operators.joins import lookup_join
 
 
 def file_dates(raw: DataFrame) -> DataFrame:
+    """:func:`dates_per_file` of raw lines, whose dates are still text."""
+    return dates_per_file(raw.select("snapshot_file", "line_no", parse_date(F.col("snapshot_date")).alias("snapshot_date")))
+
+
+def dates_per_file(dated: DataFrame) -> DataFrame:
     """Per snapshot file: distinct non-null parsed dates, the date when single, null-dated lines.
 
     A file is accepted exactly when it carries one distinct non-null date;
@@ -18,7 +23,6 @@ def file_dates(raw: DataFrame) -> DataFrame:
     (file, date) before any shuffle; only the null-dated lines are
     deduplicated by line key to count them.
     """
-    dated = raw.select("snapshot_file", "line_no", parse_date(F.col("snapshot_date")).alias("snapshot_date"))
     per_date = dated.select("snapshot_file", "snapshot_date").distinct()
     per_file = per_date.groupBy("snapshot_file").agg(
         F.count("snapshot_date").alias("date_count"), F.max("snapshot_date").alias("_date")

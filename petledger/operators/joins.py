@@ -1,10 +1,11 @@
 """Joins against lookup sides of checked size, and gap-free numbering without one task.
 
-A lookup side (a dimension, a file list) is broadcast only after counting it
-against ``petledger.broadcast.maxRows``. Beyond that bound the join becomes a
-shuffle join in which the big side is spread over salt buckets and the lookup
-side is copied once per bucket, so a key holding a large share of the rows
-does not land in a single task. The salt is derived from each row's values,
+A lookup side (a dimension, a file list) is broadcast only if Spark's own
+estimate of its size, which follows from the sizes of the files it is read
+from, lies below ``petledger.broadcast.maxBytes``; that takes no job. Beyond
+that bound the join becomes a shuffle join in which the big side is spread
+over salt buckets and the lookup side is copied once per bucket, so a key
+holding a large share of the rows does not land in a single task. The salt is derived from each row's values,
 never from its position, so retried tasks reproduce it exactly.
 """
 
@@ -16,12 +17,12 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
-from petledger.session import broadcast_max_rows, run_dir, salt_buckets
+from petledger.session import broadcast_max_bytes, run_dir, salt_buckets
 
 _SALT = "_salt"
 
 # Proven upper bounds on row counts, recorded when a table is written (or derived
-# from one by an operation that cannot add rows), so size checks need no job.
+# from one by an operation that cannot add rows), so nothing need be counted again.
 _ROW_BOUNDS: "weakref.WeakKeyDictionary[DataFrame, int]" = weakref.WeakKeyDictionary()
 
 
@@ -56,31 +57,20 @@ def materialize(df: DataFrame, label: str = "stage") -> DataFrame:
     return bound_rows(df.sparkSession.read.parquet(path), rows)
 
 
-def _condition(left: DataFrame, right: DataFrame, keys: list[str], null_safe: bool) -> Column:
-    parts = [
-        left[k].eqNullSafe(right[k]) if null_safe else left[k] == right[k]
-        for k in keys
-    ]
-    return reduce(lambda a, b: a & b, parts)
+def estimated_bytes(df: DataFrame) -> int:
+    """Spark's estimate of the size of ``df``, as ``explain("cost")`` shows it; no job runs."""
+    return int(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 
 
-def fits_broadcast(df: DataFrame, max_rows: int | None = None) -> bool:
-    """True when the DataFrame has at most the configured number of rows.
-
-    A recorded bound answers without a job; otherwise a count capped at the
-    limit runs.
-    """
-    limit = broadcast_max_rows(df.sparkSession) if max_rows is None else max_rows
-    bound = known_rows(df)
-    if bound is not None and bound <= limit:
-        return True
-    return df.limit(limit + 1).count() <= limit
+def fits_broadcast(df: DataFrame, max_bytes: int | None = None) -> bool:
+    """True when the DataFrame is known to be empty or estimated to be small enough to broadcast."""
+    limit = broadcast_max_bytes(df.sparkSession) if max_bytes is None else max_bytes
+    return known_rows(df) == 0 or estimated_bytes(df) <= limit
 
 
-def text_bytes(df: DataFrame) -> int:
-    """Bytes of all text in ``df``: what a row count says nothing about."""
-    sizes = [F.coalesce(F.octet_length(name), F.lit(0)).cast("long") for name, kind in df.dtypes if kind == "string"]
-    return df.agg(F.sum(reduce(lambda a, b: a + b, sizes, F.lit(0)))).first()[0] or 0
+def keep_matching(df: DataFrame, wanted: DataFrame, keys: list[str]) -> DataFrame:
+    """The rows of ``df`` whose ``keys``, unique or nearly so, are in ``wanted``."""
+    return df.join(F.broadcast(wanted) if fits_broadcast(wanted) else wanted, keys, "left_semi")
 
 
 def lookup_join(
@@ -89,7 +79,6 @@ def lookup_join(
     keys: list[str],
     how: str = "left",
     null_safe: bool = False,
-    max_rows: int | None = None,
 ) -> DataFrame:
     """Join ``df`` to a lookup side on ``keys``; ``how`` is inner, left, left_semi or left_anti.
 
@@ -99,7 +88,7 @@ def lookup_join(
     broadcast bound is joined with salting.
     """
     extra = [c for c in lookup.columns if c not in keys]
-    if fits_broadcast(lookup, max_rows):
+    if fits_broadcast(lookup):
         right = F.broadcast(lookup.select(*[F.col(k).alias(f"_r_{k}") for k in keys], *extra))
         cond = reduce(
             lambda a, b: a & b,

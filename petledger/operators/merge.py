@@ -1,8 +1,8 @@
 """Merging: latest row per key, upsert, insert-if-absent and the load ledger.
 
-Latest-wins reductions are hash aggregates on ``max(struct(order..., row...))``,
-which combine map-side before the shuffle, so a key repeated in many files
-or a file delivered many times costs one row per partition, not one per copy.
+The last line of each animal is found on narrow keys (its id and the line's
+place) and only then fetched, so notes and names of the many lines that do not
+count are never shuffled or sorted.
 """
 
 from __future__ import annotations
@@ -12,13 +12,10 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from petledger.operators.joins import bound_rows, fits_broadcast, known_rows, lookup_join, number_rows, text_bytes
+from petledger.operators.joins import bound_rows, fits_broadcast, keep_matching, known_rows, lookup_join, number_rows
 
 _SRC = "_src_"
 
-#: Text that a batch may hold to be sent to every executor; names can carry notes of thousands of characters.
-BROADCAST_TEXT_BYTES = 64 << 20
-
 
 def latest_per_key(df: DataFrame, key: str | list[str], order: list[Column | str]) -> DataFrame:
     """One row per ``key``: the row whose ``order`` tuple is greatest (nulls rank lowest)."""
@@ -37,14 +34,25 @@ def with_pet_id(clean: DataFrame) -> DataFrame:
     return clean.where(F.col("pet_id").isNotNull() & (F.col("pet_id") != ""))
 
 
+def _last_lines(clean: DataFrame, order: list[str]) -> DataFrame:
+    """One line per pet_id, that of the greatest ``order``, which ends with the line's file and number.
+
+    Lines of one file and number must be equal, as when a file was delivered twice.
+    """
+    lines = with_pet_id(clean)
+    last = lines.groupBy("pet_id").agg(F.max(F.struct(*order)).alias("_last"))
+    places = last.select("pet_id", "_last.snapshot_file", "_last.line_no")
+    return keep_matching(lines, places, ["pet_id", "snapshot_file", "line_no"]).distinct()
+
+
 def latest_by_load_order(clean: DataFrame) -> DataFrame:
     """One line per pet_id: greatest file name, then greatest line number."""
-    return latest_per_key(with_pet_id(clean), "pet_id", ["snapshot_file", "line_no"])
+    return _last_lines(clean, ["snapshot_file", "line_no"])
 
 
 def latest_by_snapshot_date(clean: DataFrame) -> DataFrame:
     """One line per pet_id: greatest snapshot date (null lowest), then file name, then line."""
-    return latest_per_key(with_pet_id(clean), "pet_id", ["snapshot_date", "snapshot_file", "line_no"])
+    return _last_lines(clean, ["snapshot_date", "snapshot_file", "line_no"])
 
 
 def upsert(target: DataFrame, source: DataFrame, key: str, supplied: list[str]) -> DataFrame:
@@ -52,39 +60,21 @@ def upsert(target: DataFrame, source: DataFrame, key: str, supplied: list[str])
 
     ``source`` must hold each key once. Target rows are never deleted and
     repeated target rows stay repeated; target columns that are not supplied
-    keep their values, and are null on inserted rows. Matching rows are found
-    with a lookup join of the target against the source (broadcast when the
-    source has few rows and little text), and new keys by an anti join against the target keys
-    the batch shares, so the target is never shuffled for a small batch.
+    keep their values, and are null on inserted rows. A small batch is sent to
+    the target, which is only scanned; for a large one both sides are shuffled
+    once on the key and joined in full.
     """
-    src = source.select(key, *[F.col(c).alias(_SRC + c) for c in supplied]).withColumn("_hit", F.lit(True))
-    if known_rows(source) is not None:
-        src = bound_rows(src, known_rows(source))
-    if fits_broadcast(src) and text_bytes(src) <= BROADCAST_TEXT_BYTES:
-        # Small batch: the target is only scanned, never shuffled. The keys it
-        # shares with the batch are at most the batch's size.
-        matched = lookup_join(target, src, [key], "left")
-        shared = bound_rows(
-            lookup_join(target.select(key), src.select(key), [key], "left_semi").distinct(), known_rows(src) or 0
-        )
-        new = lookup_join(source, shared, [key], "left_anti")
+    src = source.select(key, *[F.col(c).alias(_SRC + c) for c in supplied], F.lit(True).alias("_hit"))
+    if fits_broadcast(src):
+        # The keys that the target shares with the batch are at most the batch's own.
+        shared = target.select(key).join(F.broadcast(src.select(key)), key, "left_semi").distinct()
+        fresh = src.join(F.broadcast(shared), key, "left_anti")
+        joined = target.join(F.broadcast(src), key, "left").unionByName(fresh, allowMissingColumns=True)
     else:
-        # A large batch: one shuffle of each side on the key, whose skewed partitions Spark splits.
-        matched = target.join(src, key, "left")
-        new = source.join(target.select(key), key, "left_anti")
-    updated = matched.select(
-        *[
-            F.when(F.col("_hit"), F.col(_SRC + c)).otherwise(F.col(c)).alias(c) if c in supplied else F.col(c)
-            for c in target.columns
-        ]
-    )
-    inserted = new.select(
-        *[
-            F.col(c) if c in supplied or c == key else F.lit(None).cast(target.schema[c].dataType).alias(c)
-            for c in target.columns
-        ]
+        joined = target.join(src, key, "full_outer")
+    return joined.select(
+        *[F.when(F.col("_hit"), F.col(_SRC + c)).otherwise(F.col(c)).alias(c) if c in supplied else F.col(c) for c in target.columns]
     )
-    return updated.unionByName(inserted)
 
 
 def insert_if_absent(target: DataFrame, source: DataFrame, key: str) -> DataFrame:

@@ -4,18 +4,25 @@ Every check returns rows of (table_name, column_name, violations). A table is
 scanned once per check for all of its columns; references are counted per id
 first (a map-side aggregate) and only the distinct ids meet the parent keys,
 so a hot id never concentrates fact rows in one task.
+
+A fact that grows by loads is not checked row by row each time:
+:func:`fact_profile` counts its rows by day and ids, which is all that the
+reference and format checks need to know of them.
 """
 
 from __future__ import annotations
 
 from functools import reduce
+from uuid import UUID
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from petledger.functions import UUID_PATTERN
 from petledger.operators.joins import bound_rows, known_rows, lookup_join
 
+#: The column of a profile that says how many rows of the fact each of its rows stands for.
+PROFILE_ROWS = "fact_rows"
 OUT = ["table_name", "column_name", "violations"]
 
 
@@ -43,9 +50,14 @@ def not_null_violations(table: str, df: DataFrame, columns: list[str]) -> DataFr
     return _unpivot(df.agg(*[F.count_if(F.col(c).isNull()).alias(c) for c in columns]), table)
 
 
+def _rows(df: DataFrame) -> Column:
+    """How many rows each row of ``df`` stands for: one, unless it is a profile."""
+    return F.col(PROFILE_ROWS) if PROFILE_ROWS in df.columns else F.lit(1)
+
+
 def foreign_key_violations(table: str, child: DataFrame, column: str, parent: DataFrame, parent_key: str) -> DataFrame:
     """Child rows whose non-null id matches no parent key; repeated rows count each time."""
-    per_id = child.where(F.col(column).isNotNull()).groupBy(column).agg(F.count(F.lit(1)).alias("n"))
+    per_id = child.where(F.col(column).isNotNull()).groupBy(column).agg(F.sum(_rows(child)).alias("n"))
     keys = parent.select(F.col(parent_key).alias(column)).where(F.col(column).isNotNull()).distinct()
     if known_rows(parent) is not None:
         keys = bound_rows(keys, known_rows(parent))
@@ -55,31 +67,25 @@ def foreign_key_violations(table: str, child: DataFrame, column: str, parent: Da
 
 def uuid_format_violations(table: str, df: DataFrame, columns: list[str]) -> DataFrame:
     """Non-null values that are not 8-4-4-4-12 hex text (either case, no spaces)."""
-    return _unpivot(
-        df.agg(*[F.count_if(F.col(c).isNotNull() & ~F.col(c).rlike(UUID_PATTERN)).alias(c) for c in columns]),
-        table,
-    )
+    bad = {c: F.when(F.col(c).isNotNull() & ~F.col(c).rlike(UUID_PATTERN), _rows(df)) for c in columns}
+    return _unpivot(df.agg(*[F.coalesce(F.sum(n), F.lit(0)).alias(c) for c, n in bad.items()]), table)
 
 
-def shared_key_rows(df: DataFrame, key: str, keys: DataFrame | None = None) -> DataFrame:
-    """One-row count of rows whose key is shared with another row, over the keys in ``keys`` only."""
-    rows = df.select(key) if keys is None else lookup_join(df.select(key), keys, [key], "left_semi")
-    groups = rows.groupBy(key).agg(F.count(F.lit(1)).alias("n"))
-    return groups.agg(F.coalesce(F.sum(F.when(F.col("n") > 1, F.col("n"))), F.lit(0)).cast("long").alias("n"))
+def fact_profile(fact: DataFrame) -> DataFrame:
+    """The fact's rows counted by day and ids, with one sample id for all pet_ids that are UUID text and one for the others."""
+    sample = F.when(F.col("pet_id").rlike(UUID_PATTERN), F.lit(str(UUID(int=0)))).when(F.col("pet_id").isNotNull(), F.lit(""))
+    return fact.groupBy("snapshot_date", "type_id", "breed_id", "shelter_id", sample.alias("pet_id")).agg(F.count(F.lit(1)).alias(PROFILE_ROWS))
 
 
-def incremental_key_violations(
-    previous: int, before: DataFrame, after: DataFrame, changed_keys: DataFrame, key: str
-) -> int:
-    """Primary-key violations of ``after`` from those of ``before`` and the keys whose rows changed.
+def repeated_key_change(before: DataFrame, after: DataFrame, key: str) -> int:
+    """How many more rows of ``after`` than of ``before`` share their key with another row.
 
-    A key none of whose rows changed keeps its contribution, so only the rows
-    of changed keys are grouped: the count moves by their contribution after
-    minus their contribution before. Null keys must not be among the changes.
+    When both hold every row, before and after a load, of the keys that the load
+    brought, this is the change of the whole table's primary key violations.
     """
-    old = shared_key_rows(before, key, changed_keys).first()["n"]
-    new = shared_key_rows(after, key, changed_keys).first()["n"]
-    return previous - old + new
+    rows = before.select(key, F.lit(-1).alias("_side")).unionAll(after.select(key, F.lit(1).alias("_side")))
+    groups = rows.groupBy(key, "_side").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
+    return int(groups.agg(F.coalesce(F.sum(F.col("n") * F.col("_side")), F.lit(0))).first()[0])
 
 
 def check_primary_key(
@@ -122,15 +128,25 @@ def check_uuid_format(tables: dict[str, DataFrame], names: dict[str, str]) -> Da
     return _union([uuid_format_violations(names[r], tables[r], cols) for r, cols in columns])
 
 
-def audit(tables: dict[str, DataFrame], names: dict[str, str], known_keys: dict[str, DataFrame] | None = None) -> DataFrame:
-    """All four checks as (check_name, table_name, column_name, violations)."""
-    parts = [
-        ("primary_key", lambda t, n: check_primary_key(t, n, known_keys)),
-        ("not_null", check_not_null),
-        ("foreign_key", check_foreign_keys),
-        ("uuid_format", check_uuid_format),
-    ]
-    return _union([fn(tables, names).select(F.lit(name).alias("check_name"), *OUT) for name, fn in parts])
+def audit(
+    tables: dict[str, DataFrame],
+    names: dict[str, str],
+    known_keys: dict[str, DataFrame] | None = None,
+    profile: DataFrame | None = None,
+) -> DataFrame:
+    """All four checks as (check_name, table_name, column_name, violations).
+
+    With a ``profile`` of the fact, references and id formats are checked on it
+    instead of on the fact's rows.
+    """
+    counted = tables if profile is None else tables | {"animals": profile}
+    parts = {
+        "primary_key": check_primary_key(tables, names, known_keys),
+        "not_null": check_not_null(tables, names),
+        "foreign_key": check_foreign_keys(counted, names),
+        "uuid_format": check_uuid_format(counted, names),
+    }
+    return _union([found.select(F.lit(name).alias("check_name"), *OUT) for name, found in parts.items()])
 
 
 class AuditFailed(RuntimeError):

@@ -1,14 +1,14 @@
 """Loading snapshots into the versioned warehouse: one file, a backfill, or a stream batch.
 
-One load is: find the files not yet in the ledger, refuse those without
-exactly one snapshot date, clean the lines of the rest, extend the
-dimensions, reduce the lines to the last one per animal (file-name order, then
-line order, so the result equals loading the files one at a time), upsert
-those into the fact, write the new version, audit it, and commit its ledger
-rows last. The raw lines are scanned a fixed number of times whatever the
-number of files, and every intermediate that is read twice is written once to
-shared storage (with its row count, the bound for broadcast decisions) rather
-than recomputed.
+One load is: clean the lines of files not yet in the ledger, refuse files
+without exactly one snapshot date, extend the dimensions, reduce the lines to
+the last one per animal (file-name order, then line order, so the result
+equals loading the files one at a time), upsert those into the fact, write the
+new version, audit it, and commit its ledger rows last. The raw lines are
+scanned once, whatever the number of files: cleaned, they go to shared
+storage, where file dates, dimension keys and last lines each read only their
+own columns. The audit reads only the fact partitions that the load rewrote
+and adds the counts kept for the others.
 """
 
 from __future__ import annotations
@@ -20,17 +20,18 @@ from dataclasses import dataclass, field, replace
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from petledger.functions import parse_date
 from petledger.operators import batches as B
 from petledger.operators import clean as C
 from petledger.operators import dimensions as D
 from petledger.operators import history as H
 from petledger.operators import merge as M
 from petledger.operators import quality as Q
-from petledger.operators.joins import bound_rows, known_rows, lookup_join, materialize
+from petledger.operators.joins import keep_matching, known_rows, lookup_join, materialize
 from petledger.plans.warehouse import Warehouse, partition_value
-from petledger.schema import FACT_COLUMNS, SHELTER_KEY
+from petledger.schema import FACT_COLUMNS, RAW_COLUMNS, SHELTER_KEY
 from petledger.sources import tables as TB
-from petledger.sources.csv_snapshot import parse_exports
+from petledger.sources.csv_snapshot import SNAPSHOT_NAME, content_lines, parse_snapshots
 
 log = logging.getLogger(__name__)
 
@@ -74,38 +75,41 @@ def _report_refused(refused: DataFrame) -> None:
         log.warning("refused %d snapshot file(s) without exactly one snapshot date", n)
 
 
-def stage_load(
-    wh: Warehouse, raw: DataFrame, loaded_at: dt.datetime | None = None
-) -> tuple[int, DataFrame, DataFrame] | None:
-    """Write the next version's tables without committing it; None when there is nothing to load.
+@dataclass
+class StagedLoad:
+    """A version whose tables are written but not committed; without new ledger rows there is none.
 
-    Returns (version, ledger rows to commit, refused files, predicate of the
-    rewritten fact partitions).
+    ``before`` and ``after`` hold the fact rows of the batch's animals, which all
+    lie in the rewritten partitions.
     """
+
+    refused: DataFrame
+    version: int | None = None
+    ledger_rows: DataFrame | None = None
+    before: DataFrame | None = None
+    after: DataFrame | None = None
+
+
+def stage_load(wh: Warehouse, raw: DataFrame, loaded_at: dt.datetime | None = None) -> StagedLoad:
+    """Write the next version's tables without committing it."""
     current = wh.version()
-    raw = unloaded_lines(wh, raw)
-    # The committed ledger is a plain scan with no lineage to cut; its count is the bound.
-    ledger = wh.ledger()
-    ledger = bound_rows(ledger, ledger.count())
-    pending = materialize(B.file_dates(raw), "pending-files")
+    lines = materialize(C.clean_lines(unloaded_lines(wh, raw)), "load-lines")
+    pending = materialize(B.dates_per_file(lines.select("snapshot_file", "line_no", "snapshot_date")), "pending-files")
     refused = refused_files(pending)
-    accepted = bound_rows(pending.where(F.col("accepted")).select("snapshot_file", "snapshot_date"), known_rows(pending))
 
+    ledger = wh.ledger()
     next_seq = F.coalesce(ledger.select(F.max("load_seq")).scalar(), F.lit(0)) + 1
-    new_rows = M.new_ledger_rows(ledger, accepted, loaded_at, next_seq)
+    new_rows = M.new_ledger_rows(ledger, pending.where("accepted"), loaded_at, next_seq)
     if known_rows(new_rows) == 0:
-        return None
+        return StagedLoad(refused)
     version = current + 1
-
-    lines = lookup_join(raw, accepted.select("snapshot_file"), ["snapshot_file"], "left_semi")
-    clean = C.clean_lines(lines)
+    clean = keep_matching(lines, pending.where("accepted"), ["snapshot_file"])
 
     if wh.keeps_history():
         wh.add_history(version, H.daily_lines(clean))
 
     keys = materialize(D.seen_keys(clean), "natural-keys")
-    types_next = D.extend_pet_types(wh.table("pet_types", current), keys)
-    wh.write_version(version, {"pet_types": types_next})
+    wh.write_version(version, {"pet_types": D.extend_pet_types(wh.table("pet_types", current), keys)})
     types_next = wh.table("pet_types", version)
     wh.write_version(
         version,
@@ -114,28 +118,36 @@ def stage_load(
             "shelters": D.extend_shelters(wh.table("shelters", current), keys),
         },
     )
-    breeds_next = wh.table("breeds", version)
-    shelters_next = wh.table("shelters", version)
+    with_ids = D.attach_warehouse_ids(M.latest_by_load_order(clean), types_next, wh.table("breeds", version), wh.table("shelters", version))
+    source = materialize(with_ids.select(*FACT_COLUMNS), "latest-lines")
 
-    latest = materialize(M.latest_by_load_order(clean), "latest-lines")
-    source = bound_rows(
-        D.attach_warehouse_ids(latest, types_next, breeds_next, shelters_next).select(*FACT_COLUMNS),
-        known_rows(latest),
-    )
     # Only the date partitions the batch's animals leave or enter change; the
     # set of dates is bounded by the calendar, so it is collected to plan the write.
-    target = wh.animals(current)
-    batch_keys = bound_rows(latest.select("pet_id"), known_rows(latest))
-    leaving = lookup_join(target.select("pet_id", "snapshot_date"), batch_keys, ["pet_id"], "left_semi")
-    entering = latest.select("snapshot_date")
-    days = {r[0] for r in leaving.select("snapshot_date").union(entering).distinct().collect()}
+    target, batch = wh.animals(current), source.select("pet_id")
+    leaving = keep_matching(target.select("pet_id", "snapshot_date"), batch, ["pet_id"])
+    days = {r[0] for r in leaving.select("snapshot_date").union(source.select("snapshot_date")).distinct().collect()}
     dated = [d for d in days if d is not None]
     touched = F.col("snapshot_date").isin(dated) if dated else F.lit(False)
     if None in days:
         touched = touched | F.col("snapshot_date").isNull()
     merged = M.upsert(target.where(touched), source, "pet_id", FACT_COLUMNS[1:])
     wh.write_fact(version, merged, {partition_value(d) for d in days}, current)
-    return version, new_rows, refused, touched
+    before, after = (keep_matching(wh.animals(v).where(touched).select("pet_id"), batch, ["pet_id"]) for v in (current, version))
+    return StagedLoad(refused, version, new_rows, before, after)
+
+
+def audit_load(wh: Warehouse, staged: StagedLoad) -> list[dict]:
+    """The audit of a staged version: the fact's part from the counts kept per partition and the audit before."""
+    tables = warehouse_tables(wh, staged.version) | {"ledger": wh.ledger().unionByName(staged.ledger_rows)}
+    previous = wh.audit_of(staged.version - 1)
+    known = {}
+    if previous is not None:
+        keys = next(r["violations"] for r in previous if r["check_name"] == "primary_key" and r["column_name"] == "pet_id")
+        keys += Q.repeated_key_change(staged.before, staged.after, "pet_id")
+        known["animals"] = wh.spark.range(1).select(
+            F.lit(WAREHOUSE_NAMES["animals"]).alias("table_name"), F.lit("pet_id").alias("column_name"), F.lit(keys).cast("long").alias("violations")
+        )
+    return [r.asDict() for r in Q.audit(tables, WAREHOUSE_NAMES, known, wh.profile(staged.version)).collect()]
 
 
 def load(
@@ -148,36 +160,19 @@ def load(
     version before it had, so a batch cannot break the model.
     """
     staged = stage_load(wh, raw, loaded_at)
-    if staged is None:
-        refused = materialize(refused_files(B.file_dates(unloaded_lines(wh, raw))), "refused-files")
-        _report_refused(refused)
-        return LoadResult(wh.version(), wh.ledger().limit(0), refused, [])
-    version, new_rows, refused, touched = staged
-    tables = warehouse_tables(wh, version)
-    tables["ledger"] = wh.ledger().unionByName(new_rows)
-    before = wh.audit_of(version - 1)
-    known = {}
-    if before is not None:
-        # Only fact keys with rows in the rewritten partitions can change the key check.
-        previous = next(r["violations"] for r in before if r["check_name"] == "primary_key" and r["column_name"] == "pet_id")
-        old_fact = wh.animals(version - 1)
-        changed = materialize(
-            old_fact.where(touched).select("pet_id").union(tables["animals"].where(touched).select("pet_id")).distinct(),
-            "changed-keys",
-        )
-        count = Q.incremental_key_violations(previous, old_fact, tables["animals"], changed, "pet_id")
-        known["animals"] = wh.spark.createDataFrame(
-            [(WAREHOUSE_NAMES["animals"], "pet_id", count)], "table_name string, column_name string, violations bigint"
-        )
-    report = [r.asDict() for r in Q.audit(tables, WAREHOUSE_NAMES, known).collect()]
+    _report_refused(staged.refused)
+    if staged.version is None:
+        return LoadResult(wh.version(), wh.ledger().limit(0), staged.refused, [])
+    version = staged.version
+    report = audit_load(wh, staged)
     if gate:
+        before = wh.audit_of(version - 1)
         if before is None:
-            before = [r.asDict() for r in Q.audit(warehouse_tables(wh, version - 1), WAREHOUSE_NAMES).collect()]
+            before = [r.asDict() for r in Q.audit(warehouse_tables(wh, version - 1), WAREHOUSE_NAMES, None, wh.profile(version - 1)).collect()]
         Q.enforce(report, {(r["check_name"], r["table_name"], r["column_name"]): r["violations"] for r in before})
     wh.save_audit(version, report)
-    wh.commit(version, new_rows)
-    _report_refused(refused)
-    return LoadResult(version, new_rows, refused, report, committed=True)
+    wh.commit(version, staged.ledger_rows)
+    return LoadResult(version, staged.ledger_rows, staged.refused, report, committed=True)
 
 
 def stored_warehouse(spark: SparkSession, folder: str, root: str) -> Warehouse:
@@ -243,6 +238,24 @@ def _fact_with_names(wh: Warehouse) -> DataFrame:
     return with_names(wh).select(*[c for c in H.HISTORY_COLUMNS if c != "line_no"])
 
 
+def judge_files(names: DataFrame, lines: DataFrame, headers: DataFrame) -> DataFrame:
+    """What is wrong with each file of ``names`` (snapshot_file), given its parsed lines and header.
+
+    Adds ``reason`` (missing_columns, no_date, several_dates or null),
+    ``missing_columns``, ``date_count`` and ``lines``, the number of its records.
+    """
+    dates = B.dates_per_file(lines.select("snapshot_file", "line_no", parse_date(F.col("snapshot_date")).alias("snapshot_date")))
+    counts = lines.groupBy("snapshot_file").agg(F.count_distinct("line_no").alias("lines"))
+    known = names.distinct().join(headers.distinct(), "snapshot_file", "left").join(dates, "snapshot_file", "left").join(counts, "snapshot_file", "left")
+    missing = F.coalesce("missing", F.array(*map(F.lit, RAW_COLUMNS)))  # a file without any record
+    reason = (
+        F.when(F.size(missing) > 0, "missing_columns").when(F.col("date_count") > 1, "several_dates").when(~F.coalesce("accepted", F.lit(False)), "no_date")
+    )
+    return known.select(
+        "snapshot_file", reason.alias("reason"), missing.alias("missing_columns"), "date_count", F.coalesce("lines", F.lit(0)).cast("long").alias("lines")
+    )
+
+
 def load_exports(wh: Warehouse, files: DataFrame, loaded_at: dt.datetime | None = None) -> LoadResult:
     """Load the CSV exports among ``files`` (file_name, content) that the ledger does not name, as one new version.
 
@@ -250,18 +263,20 @@ def load_exports(wh: Warehouse, files: DataFrame, loaded_at: dt.datetime | None
     those to load. The result's ``refused`` has every refused file with its
     ``reason``: missing columns, or not exactly one snapshot date.
     """
-    names = files.select(F.col("file_name").alias("snapshot_file")).where(F.col("snapshot_file").rlike(r"\Aanimals_snapshot_.*\.csv\z"))
-    pending = [r["snapshot_file"] for r in B.unloaded_files(names, wh.ledger()).collect()]
-    parsed = materialize(parse_exports(files.where(F.col("file_name").isin(pending))), "export-lines")
-    result = load(wh, parsed.where("line_no > 0").drop("missing"), loaded_at)
-    left = lookup_join(parsed.where("line_no = 0").select("snapshot_file", "missing"), wh.ledger().select("snapshot_file"), ["snapshot_file"], "left_anti")
-    dates = lookup_join(left, result.refused.select("snapshot_file", "date_count"), ["snapshot_file"], "left")
+    names = files.select(F.col("file_name").alias("snapshot_file")).where(F.col("snapshot_file").rlike(SNAPSHOT_NAME))
+    pending = materialize(B.unloaded_files(names, wh.ledger()), "pending-files")
+    # A list of names lets the source skip the content of all other files.
+    wanted = F.col("file_name").isin([r["snapshot_file"] for r in pending.collect()])
+    parsed, headers = parse_snapshots(content_lines(files.where(wanted)))
+    lines = materialize(parsed, "export-lines")
+    judged = materialize(judge_files(pending, lines, headers), "judged-files")
+    result = load(wh, lines, loaded_at)
     reason = (
-        F.when(F.col("missing").isNotNull(), F.concat(F.lit("missing columns: "), "missing"))
-        .when(F.col("date_count") > 1, F.concat("date_count", F.lit(" snapshot dates")))
+        F.when(F.col("reason") == "missing_columns", F.concat(F.lit("missing columns: "), F.array_join("missing_columns", ", ")))
+        .when(F.col("reason") == "several_dates", F.concat("date_count", F.lit(" snapshot dates")))
         .otherwise("no snapshot date")
     )
-    refused = materialize(dates.select("snapshot_file", reason.alias("reason")), "refused-files")
+    refused = judged.where("reason is not null").select("snapshot_file", reason.alias("reason"))
     for row in refused.collect():
         log.warning("refused %s: %s", row["snapshot_file"], row["reason"])
     return replace(result, refused=refused)

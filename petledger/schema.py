@@ -73,3 +73,13 @@ LEDGER_SCHEMA = T.StructType(
         T.StructField("load_seq", T.LongType()),
     ]
 )
+# What became of each delivered file: ignored, known, refused or loaded.
+DELIVERY_SCHEMA = T.StructType(
+    [
+        T.StructField("file_name", T.StringType()),
+        T.StructField("outcome", T.StringType()),
+        T.StructField("reason", T.StringType()),
+        T.StructField("missing_columns", T.ArrayType(T.StringType())),
+        T.StructField("lines", T.LongType()),
+    ]
+)

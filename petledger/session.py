@@ -13,9 +13,10 @@ import uuid
 
 from pyspark.sql import SparkSession
 
-# Largest row count a lookup side may have to be broadcast; larger sides use a salted shuffle join.
-BROADCAST_MAX_ROWS_KEY = "petledger.broadcast.maxRows"
-DEFAULT_BROADCAST_MAX_ROWS = 2_000_000
+# Largest size of a lookup side to broadcast, by Spark's own estimate, which counts compressed files;
+# larger sides use a salted shuffle join.
+BROADCAST_MAX_BYTES_KEY = "petledger.broadcast.maxBytes"
+DEFAULT_BROADCAST_MAX_BYTES = 16 << 20
 
 # Number of salt buckets a hot join key is spread over when a side is too big to broadcast.
 SALT_BUCKETS_KEY = "petledger.join.saltBuckets"
@@ -45,8 +46,8 @@ def run_dir(spark: SparkSession, kind: str) -> str:
     return f"{shared_dir(spark)}/petledger-runs/{kind}-{uuid.uuid4().hex}"
 
 
-def broadcast_max_rows(spark: SparkSession) -> int:
-    return int(spark.conf.get(BROADCAST_MAX_ROWS_KEY, str(DEFAULT_BROADCAST_MAX_ROWS)))
+def broadcast_max_bytes(spark: SparkSession) -> int:
+    return int(spark.conf.get(BROADCAST_MAX_BYTES_KEY, str(DEFAULT_BROADCAST_MAX_BYTES)))
 
 
 def salt_buckets(spark: SparkSession) -> int:

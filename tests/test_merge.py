@@ -6,7 +6,7 @@ from petledger.operators import clean as C
 from petledger.operators import merge as M
 from petledger.operators.joins import lookup_join, number_rows
 from petledger.schema import FACT_COLUMNS
-from petledger.session import BROADCAST_MAX_ROWS_KEY
+from petledger.session import BROADCAST_MAX_BYTES_KEY
 from tests.rows import FILE_A, FILE_B, FILE_C, FILE_D, frame, pet, raw_line
 
 
@@ -31,12 +31,12 @@ def test_salted_lookup_join_equals_broadcast(spark, how):
     small = spark.createDataFrame([("hot", "H"), ("cold", "C"), (None, "N")], "k string, label string")
     for null_safe in (False, True):
         fast = lookup_join(big, small, ["k"], how, null_safe=null_safe)
-        spark.conf.set(BROADCAST_MAX_ROWS_KEY, "0")
+        spark.conf.set(BROADCAST_MAX_BYTES_KEY, "0")
         try:
             salted = lookup_join(big, small, ["k"], how, null_safe=null_safe)
             assert sorted(salted.collect(), key=str) == sorted(fast.collect(), key=str)
         finally:
-            spark.conf.unset(BROADCAST_MAX_ROWS_KEY)
+            spark.conf.unset(BROADCAST_MAX_BYTES_KEY)
 
 
 def _clean(spark, rows):
@@ -64,9 +64,9 @@ def test_latest_by_load_order_and_by_date(spark):
 @pytest.fixture(params=["broadcast", "shuffle"])
 def join_mode(request, spark):
     if request.param == "shuffle":
-        spark.conf.set(BROADCAST_MAX_ROWS_KEY, "0")
+        spark.conf.set(BROADCAST_MAX_BYTES_KEY, "0")
     yield request.param
-    spark.conf.unset(BROADCAST_MAX_ROWS_KEY)
+    spark.conf.unset(BROADCAST_MAX_BYTES_KEY)
 
 
 def test_upsert_overwrites_with_nulls_keeps_repeats_and_inserts(spark, join_mode):
@@ -118,11 +118,15 @@ def test_record_snapshots_numbers_existing_then_new(spark):
     assert again.count() == 4
 
 
-def test_batch_with_much_text_merges_like_a_small_one(spark, monkeypatch):
-    target = spark.createDataFrame([("a", "old", "x"), ("a", "older", "y"), ("b", "kept", "z")], "pet_id string, name string, type_id string")
-    source = spark.createDataFrame([("a", "new"), ("c", None)], "pet_id string, name string")
-    small = sorted(map(repr, M.upsert(target, source, "pet_id", ["name"]).collect()))
-    monkeypatch.setattr(M, "BROADCAST_TEXT_BYTES", 3)
-    large = M.upsert(target, source, "pet_id", ["name"])
-    assert sorted(map(repr, large.collect())) == small
-    assert len(small) == 4
+@pytest.mark.parametrize("limit", ["0", "1000000"])
+def test_upsert_of_large_and_small_batches(spark, limit):
+    target = spark.sql("SELECT * FROM VALUES ('a', 'old', 'x'), ('a', 'older', 'y'), ('b', 'kept', 'z'), (null, 'n', 'n') AS t(pet_id, name, type_id)")
+    source = spark.sql("SELECT * FROM VALUES ('a', 'new'), ('c', null), ('d', 'd') AS t(pet_id, name)")
+    spark.conf.set(BROADCAST_MAX_BYTES_KEY, limit)
+    try:
+        got = M.upsert(target, source, "pet_id", ["name"])
+        assert ("FullOuter" in got._jdf.queryExecution().optimizedPlan().toString()) == (limit == "0")
+        expected = [("a", "new", "x"), ("a", "new", "y"), ("b", "kept", "z"), ("c", None, None), ("d", "d", None), (None, "n", "n")]
+        assert sorted(map(str, map(tuple, got.collect()))) == sorted(map(str, expected))
+    finally:
+        spark.conf.unset(BROADCAST_MAX_BYTES_KEY)

@@ -1,4 +1,4 @@
-from petledger.operators.joins import fits_broadcast, known_rows, materialize
+from petledger.operators.joins import estimated_bytes, fits_broadcast, known_rows, materialize
 from petledger.sources.tables import spread
 
 
@@ -13,4 +13,10 @@ def test_spread_only_repartitions_under_split_scans(spark):
 def test_materialize_records_the_row_count_as_a_bound(spark):
     df = materialize(spark.range(0, 42).selectExpr("id", "cast(id as string) as s"), "bound-test")
     assert known_rows(df) == 42 and df.count() == 42
-    assert fits_broadcast(df, 42) and not fits_broadcast(spark.range(0, 43), 42)
+
+
+def test_a_side_is_broadcast_by_its_size_not_its_rows(spark):
+    few = materialize(spark.range(0, 10).selectExpr("id", "array_join(transform(sequence(1, 2000), i -> sha2(string(i * (id + 1)), 256)), '') as notes"), "few-wide-rows")
+    many = materialize(spark.range(0, 5000), "many-narrow-rows")
+    assert estimated_bytes(few) > 500_000 > estimated_bytes(many)
+    assert fits_broadcast(many.distinct(), 500_000) and not fits_broadcast(few, 500_000)
