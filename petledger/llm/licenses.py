@@ -11,8 +11,10 @@ detection of higher priority is dropped.
 from __future__ import annotations
 
 import re
+from bisect import bisect_right
 from collections.abc import Iterator
 from functools import cache
+from itertools import accumulate
 from typing import NamedTuple
 
 import pandas as pd
@@ -174,14 +176,35 @@ class Detection(NamedTuple):
 def detect(joined: str) -> list[Detection]:
     """Detections that no more specific one contains, as places in the joined words."""
     kept: list[Detection] = []
+    # Starts of the kept detections, ascending, and the furthest end of any that starts there or before.
+    starts: list[int] = []
+    ends: list[int] = []
     for rule in rules():
         if rule.keyword in joined:
+            # Matches of one rule do not overlap, so only those of earlier rules can contain one.
+            new = []
             for match in rule.pattern.finditer(joined):
-                if not any(x.first <= match.start() and match.end() <= x.last for x in kept):
-                    kept.append(Detection(match.start(), match.end(), rule.label, rule.confidence))
+                at = bisect_right(starts, match.start()) - 1
+                if at < 0 or ends[at] < match.end():
+                    new.append(Detection(match.start(), match.end(), rule.label, rule.confidence))
+            if new:
+                kept += new
+                spans = sorted((x.first, x.last) for x in kept)
+                starts, ends = [first for first, _ in spans], list(accumulate((last for _, last in spans), max))
     return kept
 
 
+def _base_places(read: str) -> list[tuple[int, str]]:
+    """The word at which each base phrase starts, with its label."""
+    places = []
+    for phrase, label in BASE.items():
+        word = at = 0
+        for match in re.finditer(f" (?={phrase} )", read):
+            word, at = word + read.count(" ", at, match.start()), match.start()
+            places.append((word, label))
+    return places
+
+
 def scan(text: str | None) -> tuple:
     """(n_words, n_base, first_word, last_word, base_labels, labels, score) of a text."""
     joined = words_of(text)
@@ -189,7 +212,7 @@ def scan(text: str | None) -> tuple:
     if not any(x in joined for x in _HINTS):
         return n_words, 0, None, None, "", "", 0.0
     read = joined.decode()
-    base = [(read.count(" ", 0, m.start()), label) for x, label in BASE.items() for m in re.finditer(f" (?={x} )", read)]
+    base = _base_places(read)
     found = detect(read)
     labels = {label for _, label in base}
     places = [place for place, _ in base]

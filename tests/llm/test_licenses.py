@@ -1,4 +1,5 @@
 import re
+import time
 
 import pytest
 
@@ -61,3 +62,10 @@ def test_scan_in_spark(spark):
 )
 def test_license_texts_and_addresses_are_known(text, labels):
     assert scan(text)[5] == labels and (scan(text)[6] > 0) == bool(labels)
+
+
+def test_many_statements_take_linear_time():
+    text = '"license": "MIT" under the mit license, Apache-2.0.\n' * 8_000
+    start = time.time()
+    assert scan(text)[:5] == plain_base(text) and scan(text)[5] == "apache-2,mit"
+    assert time.time() - start < 12
