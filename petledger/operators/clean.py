@@ -9,7 +9,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from petledger.functions import parse_date, parse_int, strip_ws, title_case
+from petledger.functions import UUID_PATTERN, parse_date, parse_int, strip_ws, title_case
+from petledger.operators.joins import keep_matching
 from petledger.schema import DATE_COLUMNS, LINE_KEY, RAW_COLUMNS, STRIPPED_COLUMNS, TITLED_COLUMNS
 
 ADOPTED = "Adopted"
@@ -127,3 +128,25 @@ def repair_counts(raw: DataFrame) -> DataFrame:
         F.count_if("rule1_fired").alias("rule1_fixes"),
         F.count_if("rule2_fired").alias("rule2_fills"),
     )
+
+
+#: What two lines must share to describe the same animal.
+DESCRIPTION = ["name", "type", "breed", "shelter_name", "date_arrived"]
+
+
+def find_pet_ids(raw: DataFrame) -> DataFrame:
+    """(snapshot_file, line_no, pet_id, candidates, found_id) for every distinct line whose id is missing or malformed.
+
+    ``candidates`` counts the well-formed ids on lines that share the
+    description, all of it present; ``found_id`` is that id if there is just
+    one, so nothing is guessed. Only descriptions of lines to repair are
+    looked up among the others.
+    """
+    lines = clean_lines(distinct_lines(raw)).select(*LINE_KEY, "pet_id", *DESCRIPTION)
+    good = F.coalesce(F.col("pet_id").rlike(UUID_PATTERN), F.lit(False))
+    bad = lines.where(~good)
+    described = keep_matching(lines.where(good).select("pet_id", *DESCRIPTION), bad.select(*DESCRIPTION).distinct(), DESCRIPTION).distinct()
+    known = described.groupBy(*DESCRIPTION).agg(F.count(F.lit(1)).alias("candidates"), F.min("pet_id").alias("_id"))
+    return bad.join(known, DESCRIPTION, "left").select(
+        *LINE_KEY, "pet_id", F.coalesce("candidates", F.lit(0)).cast("long").alias("candidates"), F.when(F.col("candidates") == 1, F.col("_id")).alias("found_id")
+    )

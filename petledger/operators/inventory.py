@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from petledger.operators.batches import accepted_files
@@ -49,6 +49,14 @@ def animals_by_shelter_by_day(raw: DataFrame) -> DataFrame:
     )
 
 
+def _calendar(listed: DataFrame) -> DataFrame:
+    """Every date with listings, with the date before it and the one after it."""
+    days = Window.orderBy("snapshot_date")  # one row for each date, however many animals
+    return listed.select("snapshot_date").distinct().select(
+        "snapshot_date", F.lag("snapshot_date").over(days).alias("day_before"), F.lead("snapshot_date").over(days).alias("day_after")
+    )
+
+
 def changes_by_day(raw: DataFrame) -> DataFrame:
     """(snapshot_date, pet_id, change, old_status, new_status): what differs from each date to the one before it.
 
@@ -62,10 +70,7 @@ def changes_by_day(raw: DataFrame) -> DataFrame:
     listed = materialize(
         _listed(raw, "snapshot_file", "line_no", "status").groupBy("snapshot_date", "pet_id").agg(last["status"].alias("status")), "listed"
     )
-    days = Window.orderBy("snapshot_date")  # one row for each date, however many animals
-    calendar = listed.select("snapshot_date").distinct().select(
-        "snapshot_date", F.lag("snapshot_date").over(days).alias("day_before"), F.lead("snapshot_date").over(days).alias("day_after")
-    )
+    calendar = _calendar(listed)
     animal = Window.partitionBy("pet_id").orderBy("snapshot_date")
     placed = listed.join(calendar, "snapshot_date").withColumns(
         {
@@ -108,3 +113,71 @@ def adoption_lead_time(animals: DataFrame, pet_types: DataFrame, shelters: DataF
         (F.sum(F.col("days") * F.col("n")) / F.sum("n")).alias("avg_days"),
         F.percentile("days", F.lit(0.5), F.col("n")).alias("median_days"),
     )
+
+
+def adoption_curve(animals: DataFrame) -> DataFrame:
+    """(type, days, at_risk, adopted, waiting): what share of each type's animals still waits after so many days.
+
+    ``animals`` has one cleaned line for each. Those not adopted count as
+    waiting until they were last seen, which is what the Kaplan-Meier estimate
+    needs. Animals are counted per type and number of days first, so the
+    running sums work on few rows.
+    """
+    adopted = F.col("adopted_date").isNotNull()
+    days = F.date_diff(F.coalesce("adopted_date", "snapshot_date"), "date_arrived")
+    counted = animals.where(F.col("type").isNotNull() & (days >= 0)).groupBy("type", days.alias("days")).agg(
+        F.count(F.lit(1)).alias("n"), F.count_if(adopted).alias("adopted")
+    )
+    by_days = Window.partitionBy("type").orderBy("days")
+    at_risk = counted.withColumn("at_risk", F.sum("n").over(by_days.rowsBetween(0, Window.unboundedFollowing)))
+    stays = F.product(1 - F.col("adopted") / F.col("at_risk")).over(by_days.rowsBetween(Window.unboundedPreceding, 0))
+    return at_risk.withColumn("waiting", stays).where("adopted > 0").select("type", "days", "at_risk", "adopted", "waiting")
+
+
+def monthly_flow(raw: DataFrame) -> DataFrame:
+    """Each shelter's months as a balance: opening, arrived, moved_in, moved_out, adopted, gone and closing.
+
+    An animal is in care on a date when a file lists it with any status but
+    'Adopted'. Each date is compared with the one before it, and the changes
+    belong to the later date's month. Lines without a shelter name form a
+    shelter of their own.
+    """
+    last = F.max(F.struct("snapshot_file", "line_no", "status", "shelter_name"))
+    listed = _listed(raw, "snapshot_file", "line_no", "status", "shelter_name").groupBy("snapshot_date", "pet_id").agg(last.alias("_last"))
+    in_care = ~F.col("_last.status").eqNullSafe("Adopted")
+    listed = materialize(listed.select("snapshot_date", "pet_id", in_care.alias("care"), F.col("_last.shelter_name").alias("shelter")), "listed")
+    calendar = _calendar(listed)
+    animal = Window.partitionBy("pet_id").orderBy("snapshot_date")
+    placed = listed.join(calendar, "snapshot_date").withColumns(
+        {
+            "_before": F.lag(F.struct("snapshot_date", "care", "shelter")).over(animal),
+            "_seen_after": F.lead("snapshot_date").over(animal),
+        }
+    )
+    was_there = F.col("_before.snapshot_date").eqNullSafe(F.col("day_before")) & F.col("day_before").isNotNull() & F.col("_before.care")
+    care, moved = F.col("care"), ~F.col("shelter").eqNullSafe(F.col("_before.shelter"))
+    left = care & F.col("day_after").isNotNull() & ~F.col("_seen_after").eqNullSafe(F.col("day_after"))
+
+    def change(when: Column, kind: str, day: str, shelter: str) -> Column:
+        return F.when(when, F.struct(F.col(day).alias("day"), F.col(shelter).alias("shelter_name"), F.lit(kind).alias("kind")))
+
+    changes = F.array(
+        change(F.col("day_before").isNotNull() & care & ~F.coalesce(was_there, F.lit(False)), "arrived", "snapshot_date", "shelter"),
+        change(was_there & care & moved, "moved_in", "snapshot_date", "shelter"),
+        change(was_there & care & moved, "moved_out", "snapshot_date", "_before.shelter"),
+        change(was_there & ~care, "adopted", "snapshot_date", "_before.shelter"),
+        change(left, "gone", "day_after", "shelter"),
+    )
+    month = F.trunc("day", "month").alias("month")
+    changed = placed.select(F.inline(F.array_compact(changes))).groupBy(month, "shelter_name", "kind").agg(F.count(F.lit(1)).alias("n"))
+
+    first_day = F.trunc("snapshot_date", "month")
+    months = calendar.groupBy(first_day.alias("month")).agg(F.min(F.coalesce("day_before", "snapshot_date")).alias("opening"), F.max("snapshot_date").alias("closing"))
+    stands = months.unpivot("month", ["opening", "closing"], "kind", "snapshot_date")
+    present = listed.where("care").groupBy("snapshot_date", F.col("shelter").alias("shelter_name")).agg(F.count(F.lit(1)).alias("n"))
+    stood = present.join(F.broadcast(stands), "snapshot_date").select("month", "shelter_name", "kind", "n")  # two rows for each month
+
+    kinds = ["opening", "arrived", "moved_in", "moved_out", "adopted", "gone", "closing"]
+    return changed.unionByName(stood).groupBy("month", "shelter_name").agg(
+        *[F.coalesce(F.sum(F.when(F.col("kind") == k, F.col("n"))), F.lit(0)).cast("long").alias(k) for k in kinds]
+    )

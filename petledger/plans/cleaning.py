@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from petledger.functions import UUID_PATTERN
 from petledger.functions.parse import parse_date_sql, parse_int_sql
 from petledger.functions.text import strip_ws_sql, title_case_sql
 from petledger.operators import clean as C
@@ -62,6 +63,11 @@ def unreadable_values(spark: SparkSession, folder: str) -> DataFrame:
     return C.unreadable_values(snapshot_rows(spark, folder)).select(*LINE_KEY, "column_name", "raw_value")
 
 
+def repair_pet_ids(spark: SparkSession, folder: str) -> DataFrame:
+    """The right id for lines without a well-formed one, where other lines of the same animal agree on it."""
+    return C.find_pet_ids(snapshot_rows(spark, folder))
+
+
 def _normalized_sql(source: str = "snapshot_rows") -> str:
     cols = []
     for c in RAW_COLUMNS:
@@ -142,3 +148,13 @@ SELECT snapshot_file, count(*) AS lines, count_if(rule1_fired) AS rule1_fixes,
 FROM ({CLEAN_LINES_SQL})
 GROUP BY snapshot_file
 """
+
+_SAME_ANIMAL = " AND ".join(f"g.{c} = b.{c}" for c in C.DESCRIPTION)
+REPAIR_PET_IDS_SQL = f"""
+WITH lines AS (SELECT *, coalesce(regexp_full_match(pet_id, '{UUID_PATTERN}'), false) AS good FROM ({CLEAN_SNAPSHOT_SQL}))
+SELECT b.snapshot_file, b.line_no, b.pet_id, count(DISTINCT g.pet_id) AS candidates,
+       CASE WHEN count(DISTINCT g.pet_id) = 1 THEN min(g.pet_id) END AS found_id
+FROM lines b LEFT JOIN lines g ON g.good AND {_SAME_ANIMAL}
+WHERE NOT b.good
+GROUP BY b.snapshot_file, b.line_no, b.pet_id
+"""
