@@ -50,6 +50,11 @@ def latest_by_load_order(clean: DataFrame) -> DataFrame:
     return _last_lines(clean, ["snapshot_file", "line_no"])
 
 
+def latest_by_place(clean: DataFrame) -> DataFrame:
+    """One line per pet_id: greatest ``load_seq`` of its file, then greatest line number."""
+    return _last_lines(clean, ["load_seq", "snapshot_file", "line_no"])
+
+
 def latest_by_snapshot_date(clean: DataFrame) -> DataFrame:
     """One line per pet_id: greatest snapshot date (null lowest), then file name, then line."""
     return _last_lines(clean, ["snapshot_date", "snapshot_file", "line_no"])

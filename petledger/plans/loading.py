@@ -17,7 +17,7 @@ import datetime as dt
 import logging
 from dataclasses import dataclass, field, replace
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from petledger.functions import parse_date
@@ -108,6 +108,16 @@ def stage_load(wh: Warehouse, raw: DataFrame, loaded_at: dt.datetime | None = No
     if wh.keeps_history():
         wh.add_history(version, H.daily_lines(clean))
 
+    before, after = _merge_lines(wh, version, clean, M.latest_by_load_order(clean))
+    return StagedLoad(refused, version, new_rows, before, after)
+
+
+def _merge_lines(wh: Warehouse, version: int, clean: DataFrame, latest: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Write ``version``: the dimensions with all keys of the ``clean`` lines, the fact with the one ``latest`` line per animal.
+
+    Returns the pet_ids of these animals' rows before and after.
+    """
+    current = version - 1
     keys = materialize(D.seen_keys(clean), "natural-keys")
     wh.write_version(version, {"pet_types": D.extend_pet_types(wh.table("pet_types", current), keys)})
     types_next = wh.table("pet_types", version)
@@ -118,36 +128,52 @@ def stage_load(wh: Warehouse, raw: DataFrame, loaded_at: dt.datetime | None = No
             "shelters": D.extend_shelters(wh.table("shelters", current), keys),
         },
     )
-    with_ids = D.attach_warehouse_ids(M.latest_by_load_order(clean), types_next, wh.table("breeds", version), wh.table("shelters", version))
-    source = materialize(with_ids.select(*FACT_COLUMNS), "latest-lines")
-
-    # Only the date partitions the batch's animals leave or enter change; the
-    # set of dates is bounded by the calendar, so it is collected to plan the write.
-    target, batch = wh.animals(current), source.select("pet_id")
-    leaving = keep_matching(target.select("pet_id", "snapshot_date"), batch, ["pet_id"])
-    days = {r[0] for r in leaving.select("snapshot_date").union(source.select("snapshot_date")).distinct().collect()}
+    source = materialize(_with_ids(wh, version, latest), "latest-lines")
+    batch = source.select("pet_id")
+    leaving = keep_matching(wh.animals(current).select("pet_id", "snapshot_date"), batch, ["pet_id"])
+    touched, days = _touched(leaving, source)
+    wh.write_fact(version, M.upsert(wh.animals(current).where(touched), source, "pet_id", FACT_COLUMNS[1:]), days, current)
+    return _rows_of(wh, current, touched, batch), _rows_of(wh, version, touched, batch)
+
+
+def _with_ids(wh: Warehouse, version: int, lines: DataFrame) -> DataFrame:
+    """Cleaned lines as fact rows, with the ids of the version's dimensions."""
+    return D.attach_warehouse_ids(lines, *[wh.table(t, version) for t in ("pet_types", "breeds", "shelters")]).select(*FACT_COLUMNS)
+
+
+def _touched(leaving: DataFrame, entering: DataFrame) -> tuple[Column, set[str]]:
+    """The date partitions that rows leave or enter, as a condition and by name; all others stay as they are.
+
+    The set of dates is bounded by the calendar, so it is collected to plan the write.
+    """
+    days = {r[0] for r in leaving.select("snapshot_date").union(entering.select("snapshot_date")).distinct().collect()}
     dated = [d for d in days if d is not None]
     touched = F.col("snapshot_date").isin(dated) if dated else F.lit(False)
     if None in days:
         touched = touched | F.col("snapshot_date").isNull()
-    merged = M.upsert(target.where(touched), source, "pet_id", FACT_COLUMNS[1:])
-    wh.write_fact(version, merged, {partition_value(d) for d in days}, current)
-    before, after = (keep_matching(wh.animals(v).where(touched).select("pet_id"), batch, ["pet_id"]) for v in (current, version))
-    return StagedLoad(refused, version, new_rows, before, after)
+    return touched, {partition_value(d) for d in days}
+
+
+def _rows_of(wh: Warehouse, version: int, touched: Column, batch: DataFrame) -> DataFrame:
+    return keep_matching(wh.animals(version).where(touched).select("pet_id"), batch, ["pet_id"])
 
 
-def audit_load(wh: Warehouse, staged: StagedLoad) -> list[dict]:
-    """The audit of a staged version: the fact's part from the counts kept per partition and the audit before."""
-    tables = warehouse_tables(wh, staged.version) | {"ledger": wh.ledger().unionByName(staged.ledger_rows)}
-    previous = wh.audit_of(staged.version - 1)
+def audit_version(wh: Warehouse, version: int, ledger: DataFrame, before: DataFrame, after: DataFrame) -> list[dict]:
+    """The audit of a version to be committed with ``ledger``.
+
+    The fact's part comes from the counts kept with its partitions and from the
+    audit before; only rows of the animals that changed are read.
+    """
+    tables = warehouse_tables(wh, version) | {"ledger": ledger}
+    previous = wh.audit_of(version - 1)
     known = {}
     if previous is not None:
         keys = next(r["violations"] for r in previous if r["check_name"] == "primary_key" and r["column_name"] == "pet_id")
-        keys += Q.repeated_key_change(staged.before, staged.after, "pet_id")
+        keys += Q.repeated_key_change(before, after, "pet_id")
         known["animals"] = wh.spark.range(1).select(
             F.lit(WAREHOUSE_NAMES["animals"]).alias("table_name"), F.lit("pet_id").alias("column_name"), F.lit(keys).cast("long").alias("violations")
         )
-    return [r.asDict() for r in Q.audit(tables, WAREHOUSE_NAMES, known, wh.profile(staged.version)).collect()]
+    return [r.asDict() for r in Q.audit(tables, WAREHOUSE_NAMES, known, wh.profile(version)).collect()]
 
 
 def load(
@@ -164,7 +190,7 @@ def load(
     if staged.version is None:
         return LoadResult(wh.version(), wh.ledger().limit(0), staged.refused, [])
     version = staged.version
-    report = audit_load(wh, staged)
+    report = audit_version(wh, version, wh.ledger().unionByName(staged.ledger_rows), staged.before, staged.after)
     if gate:
         before = wh.audit_of(version - 1)
         if before is None:
@@ -175,6 +201,63 @@ def load(
     return LoadResult(version, staged.ledger_rows, staged.refused, report, committed=True)
 
 
+def withdraw(wh: Warehouse, raw: DataFrame, snapshot_file: str) -> int:
+    """Take a loaded file back out; its animals return to what the other loaded files say. Returns the new version.
+
+    ``raw`` holds the lines of the loaded files. An animal that no other of them
+    lists goes. The file's ledger row goes with its data, so it can load again.
+    Fails, and changes nothing, when the file is not loaded, or when the
+    warehouse keeps a history, which would still tell of it.
+    """
+    if wh.ledger().where(F.col("snapshot_file") == snapshot_file).isEmpty():
+        raise ValueError(f"{snapshot_file} is not loaded")
+    if wh.keeps_history():
+        raise ValueError("cannot withdraw a file from a warehouse that keeps a history")
+    current = wh.version()
+    version = current + 1
+    ledger = materialize(wh.ledger().where(F.col("snapshot_file") != snapshot_file), "ledger-left")
+    from_file = F.col("snapshot_file").eqNullSafe(snapshot_file)
+    leaving = materialize(wh.animals(current).where(from_file).select("pet_id", "snapshot_date"), "withdrawn-animals")
+    lines = keep_matching(C.clean_lines(keep_matching(raw, ledger, ["snapshot_file"])), leaving.select("pet_id"), ["pet_id"])
+
+    wh.write_version(version, {name: wh.table(name, current) for name in ("pet_types", "breeds", "shelters")})
+    source = materialize(_with_ids(wh, version, M.latest_by_load_order(lines)), "returning-lines")
+    touched, days = _touched(leaving, source)
+    wh.write_fact(version, wh.animals(current).where(touched & ~from_file).unionByName(source), days, current)
+    batch = leaving.select("pet_id")
+    before, after = _rows_of(wh, current, touched, batch), _rows_of(wh, version, touched, batch)
+    wh.save_audit(version, audit_version(wh, version, ledger, before, after))
+    wh.commit(version, ledger, whole=True)
+    return version
+
+
+def reload_corrected(wh: Warehouse, raw: DataFrame) -> DataFrame:
+    """Apply files sent again under a loaded name at their old place in load order; returns the refused ones.
+
+    An animal takes the line of the last such file that lists it, unless one of
+    its rows came from a file loaded later or not in the ledger. Animals that a
+    corrected file no longer lists stay, and so does every ledger row. A second
+    run changes nothing.
+    """
+    current = wh.version()
+    places = wh.ledger().select("snapshot_file", "load_seq")
+    lines = materialize(C.clean_lines(keep_matching(raw, places, ["snapshot_file"])), "corrected-lines")
+    files = materialize(B.dates_per_file(lines.select("snapshot_file", "line_no", "snapshot_date")), "corrected-files")
+    _report_refused(refused := refused_files(files))
+    good = keep_matching(lines, files.where("accepted"), ["snapshot_file"])
+    latest = materialize(M.latest_by_place(lookup_join(good, places, ["snapshot_file"], "inner")), "latest-lines")
+
+    stored = keep_matching(wh.animals(current).select("pet_id", "snapshot_file"), latest.select("pet_id"), ["pet_id"])
+    stored = lookup_join(stored, places.withColumnRenamed("load_seq", "_stored"), ["snapshot_file"], "left")
+    newer = stored.join(latest.select("pet_id", "load_seq"), "pet_id").where(~F.coalesce(F.col("_stored") <= F.col("load_seq"), F.lit(False)))
+    changing = materialize(latest.join(newer.select("pet_id").distinct(), "pet_id", "left_anti").drop("load_seq"), "corrections")
+    if known_rows(changing):
+        before, after = _merge_lines(wh, current + 1, changing, changing)
+        wh.save_audit(current + 1, audit_version(wh, current + 1, wh.ledger(), before, after))
+        wh.commit(current + 1, wh.ledger().limit(0))
+    return refused
+
+
 def stored_warehouse(spark: SparkSession, folder: str, root: str) -> Warehouse:
     """A warehouse at ``root`` started from the stored tables in ``folder``."""
     return Warehouse.create(
@@ -234,6 +317,25 @@ def first_load(spark: SparkSession, folder: str, root: str | None = None, loaded
     return _fact_with_names(wh)
 
 
+def withdraw_snapshot(spark: SparkSession, folder: str, snapshot_file: str | None = None, root: str | None = None) -> DataFrame:
+    """The fact, with names, after a first load of all files and the withdrawal of one (the greatest name unless given)."""
+    from petledger.session import run_dir
+
+    wh, raw = Warehouse(spark, root or run_dir(spark, "warehouse")), TB.snapshot_rows(spark, folder)
+    load(wh, raw)
+    withdraw(wh, raw, select_snapshot_file(wh.ledger(), snapshot_file))
+    return _fact_with_names(wh)
+
+
+def reload_corrected_files(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    """The fact, with names, of the stored warehouse after files sent again under a loaded name were applied."""
+    from petledger.session import run_dir
+
+    wh = stored_warehouse(spark, folder, root or run_dir(spark, "warehouse"))
+    reload_corrected(wh, TB.snapshot_rows(spark, folder))
+    return _fact_with_names(wh)
+
+
 def _fact_with_names(wh: Warehouse) -> DataFrame:
     return with_names(wh).select(*[c for c in H.HISTORY_COLUMNS if c != "line_no"])
 
@@ -446,3 +548,58 @@ WHERE a.snapshot_date = (SELECT max(snapshot_date) FROM fact) AND a.adopted_date
 GROUP BY s.shelter_name ORDER BY total_adoptions DESC
 """
 )
+
+
+_NAMED = """pet_id, name, age, gender, size, status, date_arrived, adopted_date, type, CASE WHEN type IS NOT NULL THEN breed END AS breed,
+       shelter_name, CASE WHEN shelter_name IS NOT NULL THEN city END AS city, CASE WHEN shelter_name IS NOT NULL THEN state END AS state,
+       snapshot_date, snapshot_file"""
+
+
+def _last_lines_sql(but_last: bool) -> str:
+    from petledger.plans.cleaning import CLEAN_SNAPSHOT_SQL
+    from petledger.plans.merging import ACCEPTED_FILES_SQL
+
+    loaded = f"SELECT snapshot_file FROM ({ACCEPTED_FILES_SQL})"
+    left = f"AND snapshot_file <> (SELECT max(snapshot_file) FROM ({loaded}))" if but_last else ""
+    return f"""
+SELECT {_NAMED} FROM (
+  SELECT *, row_number() OVER (PARTITION BY pet_id ORDER BY snapshot_file DESC, line_no DESC) AS rn
+  FROM ({CLEAN_SNAPSHOT_SQL}) WHERE pet_id <> '' AND snapshot_file IN ({loaded}) {left}
+) WHERE rn = 1
+"""
+
+
+def _reload_sql() -> str:
+    from petledger.plans.cleaning import CLEAN_SNAPSHOT_SQL
+    from petledger.plans.merging import ACCEPTED_FILES_SQL
+
+    return f"""
+WITH places AS (SELECT snapshot_file, row_number() OVER (ORDER BY loaded_at, snapshot_file) AS seq FROM loaded_snapshots),
+fixes AS (
+  SELECT * FROM (
+    SELECT c.*, p.seq, row_number() OVER (PARTITION BY pet_id ORDER BY p.seq DESC, line_no DESC) AS rn
+    FROM ({CLEAN_SNAPSHOT_SQL}) c JOIN places p ON p.snapshot_file = c.snapshot_file
+    WHERE pet_id <> '' AND c.snapshot_file IN (SELECT snapshot_file FROM ({ACCEPTED_FILES_SQL})))
+  WHERE rn = 1
+),
+applied AS (
+  SELECT * FROM fixes f WHERE NOT EXISTS (
+    SELECT 1 FROM stored_animals a LEFT JOIN places p ON p.snapshot_file = a.snapshot_file
+    WHERE a.pet_id = f.pet_id AND (p.seq IS NULL OR p.seq > f.seq))
+)
+SELECT {_NAMED} FROM (SELECT f.* FROM applied f LEFT JOIN stored_animals a ON a.pet_id = f.pet_id)
+UNION ALL
+SELECT a.pet_id, a.name, a.age, a.gender, a.size, a.status, a.date_arrived, a.adopted_date, t.type, b.breed,
+       s.shelter_name, s.city, s.state, a.snapshot_date, a.snapshot_file
+FROM stored_animals a
+LEFT JOIN (SELECT DISTINCT type_id, type FROM stored_pet_types) t ON t.type_id = a.type_id
+LEFT JOIN (SELECT DISTINCT breed_id, breed FROM stored_breeds) b ON b.breed_id = a.breed_id
+LEFT JOIN (SELECT DISTINCT shelter_id, shelter_name, city, state FROM stored_shelters) s ON s.shelter_id = a.shelter_id
+WHERE a.pet_id NOT IN (SELECT pet_id FROM applied)
+"""
+
+
+# Reference SQL (DuckDB): each animal's last line in the files that are loaded in the end.
+FIRST_LOAD_SQL = _last_lines_sql(but_last=False)
+WITHDRAW_SNAPSHOT_SQL = _last_lines_sql(but_last=True)
+RELOAD_CORRECTED_FILES_SQL = _reload_sql()

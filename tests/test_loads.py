@@ -140,3 +140,38 @@ def test_the_history_keeps_every_day(spark, scratch):
     expected = [("1", 1, "On Hold", 2), ("1", 2, "Available", None), ("1", 28, "Available", 1), ("1", 28, "Available", 1), ("2", 1, "Available", None)]
     assert sorted(map(str, rows())) == sorted(map(str, expected))
     assert not load(wh, frame(spark, first)).committed and len(rows()) == 5
+
+
+def _fact(wh):
+    return sorted(map(str, map(tuple, loading.with_names(wh).collect())))
+
+
+def test_a_withdrawn_file_leaves_no_trace_and_can_load_again(spark, scratch):
+    first = [raw_line(FILE_A, 1, 1, status="Available"), raw_line(FILE_A, 2, 2)]
+    late = [raw_line(FILE_B, 1, 1, status="Pending", date="2024-03-02"), raw_line(FILE_B, 2, 3, date="2024-03-02")]
+    wh = Warehouse(spark, scratch + "/wh")
+    load(wh, frame(spark, first))
+    before = _fact(wh)
+    load(wh, frame(spark, late))
+    full, raw = _fact(wh), frame(spark, first + late)
+    loading.withdraw(wh, raw, FILE_B)
+    assert _fact(wh) == before and [r["snapshot_file"] for r in wh.ledger().collect()] == [FILE_A]
+    with pytest.raises(ValueError, match="not loaded"):
+        loading.withdraw(wh, raw, FILE_B)
+    load(wh, raw)
+    assert _fact(wh) == full and wh.ledger().count() == 2
+    saved = {(r["check_name"], r["table_name"], r["column_name"]): r["violations"] for r in wh.audit_of(wh.version())}
+    counted = loading.Q.audit(loading.warehouse_tables(wh), loading.WAREHOUSE_NAMES).collect()
+    assert saved == {(r["check_name"], r["table_name"], r["column_name"]): r["violations"] for r in counted}
+
+
+def test_corrections_do_not_undo_later_loads(spark, scratch):
+    wh = Warehouse(spark, scratch + "/wh")
+    load(wh, frame(spark, [raw_line(FILE_A, 1, 1), raw_line(FILE_A, 2, 2), raw_line(FILE_A, 3, 4)]))
+    load(wh, frame(spark, [raw_line(FILE_B, 1, 2, status="Pending", date="2024-03-02")]))
+    again = frame(spark, [raw_line(FILE_A, n, n, age="9", breed="Poodle") for n in (1, 2, 3)])
+    for _ in range(2):
+        loading.reload_corrected(wh, again)
+        got = {r["pet_id"]: (r["age"], r["breed"]) for r in loading.with_names(wh).collect()}
+        assert got == {pet(1): (9, "Poodle"), pet(2): (1, "Beagle"), pet(3): (9, "Poodle"), pet(4): (1, "Beagle")}
+        assert wh.ledger().count() == 2
