@@ -17,7 +17,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from petledger.operators.joins import bound_rows, known_rows, lookup_join, materialize, number_rows
+from petledger.operators.joins import known_rows, lookup_join, materialize, number_rows
 
 #: Nodes that become one parent.
 FANOUT = 8
@@ -125,9 +125,8 @@ def with_proofs(
         F.lit(0).cast("long").alias("tree"), F.col("tree").alias("at"), F.lit(known_rows(groups)).cast("long").alias("n"), F.col("root").alias("digest")
     )
     top = proofs(subroots).select(F.col("at").alias("tree"), F.col("root").alias("_top"), F.col("proof").alias("_rest"))
-    top = bound_rows(top, known_rows(groups))
     rows = placed.select("row", "digest", "tree", "at").join(paths, ["tree", "at"])
-    return lookup_join(rows, top, ["tree"], "inner").select(
+    return lookup_join(rows, materialize(top, "manifest-top"), ["tree"], "inner").select(
         "row.*", _hex(F.col("digest")).alias("leaf"), _hex(F.col("root")).alias("subroot"), _hex(F.col("_top")).alias("root"),
         F.concat("proof", "_rest").alias("proof"),
     )
