@@ -1,5 +1,9 @@
+from petledger.operators.clean import find_pet_ids
 from petledger.operators.joins import estimated_bytes, fits_broadcast, known_rows, materialize
 from petledger.sources.tables import spread
+from tests.rows import frame, pet, raw_line
+
+FILE = "animals_snapshot_20240301_080000.csv"
 
 
 def test_spread_only_repartitions_under_split_scans(spark):
@@ -20,3 +24,11 @@ def test_a_side_is_broadcast_by_its_size_not_its_rows(spark):
     many = materialize(spark.range(0, 5000), "many-narrow-rows")
     assert estimated_bytes(few) > 500_000 > estimated_bytes(many)
     assert fits_broadcast(many.distinct(), 500_000) and not fits_broadcast(few, 500_000)
+
+
+def test_ids_are_repaired_without_shuffling_all_other_lines(spark, capsys):
+    lines = [raw_line(FILE, n, n) for n in range(1, 20)] + [raw_line(FILE, 20, 7)[:2] + ("lost",) + raw_line(FILE, 20, 7)[3:]]
+    found = find_pet_ids(frame(spark, lines))
+    found.explain()
+    assert "BroadcastHashJoin [_described" in capsys.readouterr().out
+    assert [tuple(r) for r in found.collect()] == [(FILE, 20, "lost", 1, pet(7))]
