@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from petledger.functions.keys import surrogate_id_sql
 from petledger.operators import clean as C
 from petledger.operators import star as S
+from petledger.operators.joins import materialize
 from petledger.plans.cleaning import CLEAN_SNAPSHOT_SQL
 from petledger.schema import LINE_KEY, SHELTER_KEY
 from petledger.sources.tables import snapshot_rows
@@ -21,6 +22,11 @@ def _clean_distinct(spark: SparkSession, folder: str) -> DataFrame:
     return C.clean_lines(C.distinct_lines(snapshot_rows(spark, folder)))
 
 
+def _natural_keys(spark: SparkSession, folder: str, columns: list[str]) -> DataFrame:
+    """The distinct cleaned values of ``columns``, written once, so that a dimension made of them has a known, small size."""
+    return materialize(_clean_all(spark, folder).select(*columns).distinct(), "natural-keys")
+
+
 def dim_pet_types(spark: SparkSession, folder: str) -> DataFrame:
     """Distinct cleaned types with stable ids, in type order."""
     return S.dim_pet_types(_clean_all(spark, folder)).orderBy("type")
@@ -46,21 +52,21 @@ def surrogate_key(spark: SparkSession, folder: str) -> DataFrame:
 def lookup_join(spark: SparkSession, folder: str) -> DataFrame:
     """Each distinct cleaned line with the id of its type from the type dimension."""
     clean = _clean_distinct(spark, folder)
-    types = S.dim_pet_types(_clean_all(spark, folder))
+    types = S.dim_pet_types(_natural_keys(spark, folder, ["type"]))
     return S.lookup_type_id(clean, types).select(*LINE_KEY, "type", "type_id")
 
 
 def lookup_join_composite(spark: SparkSession, folder: str) -> DataFrame:
     """Each distinct cleaned line with the breed id found by (breed, type_id)."""
-    everything = _clean_all(spark, folder)
-    with_type = S.lookup_type_id(_clean_distinct(spark, folder), S.dim_pet_types(everything))
-    return S.lookup_breed_id(with_type, S.dim_breeds(everything)).select(*LINE_KEY, "type", "breed", "breed_id")
+    keys = _natural_keys(spark, folder, ["type", "breed"])
+    with_type = S.lookup_type_id(_clean_distinct(spark, folder), S.dim_pet_types(keys))
+    return S.lookup_breed_id(with_type, S.dim_breeds(keys)).select(*LINE_KEY, "type", "breed", "breed_id")
 
 
 def lookup_join_null_safe(spark: SparkSession, folder: str) -> DataFrame:
     """Each distinct cleaned line with its shelter id, null city or state matching null."""
     clean = _clean_distinct(spark, folder)
-    shelters = S.dim_shelters(_clean_all(spark, folder))
+    shelters = S.dim_shelters(_natural_keys(spark, folder, SHELTER_KEY))
     return S.lookup_shelter_id(clean, shelters).select(*LINE_KEY, *SHELTER_KEY, "shelter_id")
 
 

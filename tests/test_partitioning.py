@@ -1,5 +1,10 @@
+import pytest
+from pyspark.sql import functions as F
+
 from petledger.operators.clean import find_pet_ids
 from petledger.operators.joins import estimated_bytes, fits_broadcast, known_rows, materialize
+from petledger.plans import modeling
+from petledger.schema import LINE_KEY, RAW_COLUMNS
 from petledger.sources.tables import spread
 from tests.rows import frame, pet, raw_line
 
@@ -32,3 +37,17 @@ def test_ids_are_repaired_without_shuffling_all_other_lines(spark, capsys):
     found.explain()
     assert "BroadcastHashJoin [_described" in capsys.readouterr().out
     assert [tuple(r) for r in found.collect()] == [(FILE, 20, "lost", 1, pet(7))]
+
+
+@pytest.mark.parametrize("query", ["lookup_join", "lookup_join_composite", "lookup_join_null_safe"])
+def test_dimensions_of_a_large_table_are_broadcast(spark, scratch, capsys, monkeypatch, query):
+    wide = frame(spark, [raw_line(FILE, 1, 1)]).drop("line_no", "name").crossJoin(spark.range(1, 20_001).select(F.col("id").alias("line_no"), F.sha2(F.col("id").cast("string"), 512).alias("name")))
+    wide.select(*LINE_KEY, *RAW_COLUMNS).write.parquet(f"{scratch}/snapshot_rows.parquet")
+    spark.conf.set("petledger.broadcast.maxBytes", "50000")
+    try:
+        joined = getattr(modeling, query)(spark, scratch)
+    finally:
+        spark.conf.unset("petledger.broadcast.maxBytes")
+    joined.explain()
+    assert "_salt" not in capsys.readouterr().out
+    assert joined.count() == 20_000
