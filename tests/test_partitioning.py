@@ -1,7 +1,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from petledger.operators.clean import find_pet_ids
+from petledger.operators.clean import distinct_lines, find_pet_ids
 from petledger.operators.joins import estimated_bytes, fits_broadcast, known_rows, materialize
 from petledger.plans import modeling
 from petledger.schema import LINE_KEY, RAW_COLUMNS
@@ -31,6 +31,19 @@ def test_a_side_is_broadcast_by_its_size_not_its_rows(spark):
     assert fits_broadcast(many.distinct(), 500_000) and not fits_broadcast(few, 500_000)
 
 
+def test_lines_of_files_delivered_once_stay_in_place(spark):
+    lines = spark.range(0, 100, numPartitions=4).select(F.lit(FILE).alias("snapshot_file"), F.col("id").alias("line_no"))
+    placed = distinct_lines(lines).select("line_no", F.spark_partition_id().alias("part")).collect()
+    assert sorted(map(tuple, placed)) == [(n, n // 25) for n in range(100)]
+
+
+def test_copies_are_dropped_whatever_their_numbers(spark):
+    numbers = [-65, -1, 0, 63, 64, 2**40, None]
+    once = [(name, n) for name in ("a", "b", None) for n in numbers]
+    lines = spark.createDataFrame(once + [("b", -65), ("b", None), (None, 64)], "snapshot_file string, line_no long")
+    assert sorted(map(tuple, distinct_lines(lines.repartition(5)).collect()), key=str) == sorted(once, key=str)
+
+
 def test_ids_are_repaired_without_shuffling_all_other_lines(spark, capsys):
     lines = [raw_line(FILE, n, n) for n in range(1, 20)] + [raw_line(FILE, 20, 7)[:2] + ("lost",) + raw_line(FILE, 20, 7)[3:]]
     found = find_pet_ids(frame(spark, lines))
