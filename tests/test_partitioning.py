@@ -2,8 +2,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from petledger.operators.clean import distinct_lines, find_pet_ids
-from petledger.operators.joins import estimated_bytes, fits_broadcast, known_rows, materialize
+from petledger.operators.joins import estimated_bytes, fits_broadcast, keep_matching, known_rows, materialize
+from petledger.operators.merge import latest_by_load_order
 from petledger.plans import modeling
+from petledger.plans.warehouse import Warehouse
 from petledger.schema import LINE_KEY, RAW_COLUMNS
 from petledger.sources.tables import spread
 from tests.rows import frame, pet, raw_line
@@ -64,3 +66,25 @@ def test_dimensions_of_a_large_table_are_broadcast(spark, scratch, capsys, monke
     joined.explain()
     assert "_salt" not in capsys.readouterr().out
     assert joined.count() == 20_000
+
+
+def test_hashes_pick_rows_when_the_wanted_keys_are_too_large(spark, capsys):
+    keys = materialize(spark.range(0, 3000).select(F.sha2(F.col("id").cast("string"), 512).alias("key"), F.col("id").cast("int").alias("n")), "long-keys")
+    rows = spark.range(2000, 4000).select(F.sha2(F.col("id").cast("string"), 512).alias("key"), F.col("id").alias("n"))
+    spark.conf.set("petledger.broadcast.maxBytes", str(estimated_bytes(keys) // 2))
+    try:
+        kept = keep_matching(rows, keys, ["key", "n"])
+    finally:
+        spark.conf.unset("petledger.broadcast.maxBytes")
+    kept.explain()
+    assert "_wanted" in capsys.readouterr().out
+    assert sorted(r["n"] for r in kept.collect()) == list(range(2000, 3000))
+
+
+def test_the_places_of_last_lines_have_a_known_size(spark, capsys):
+    latest_by_load_order(frame(spark, [raw_line(FILE, n, n) for n in range(1, 9)])).explain()
+    assert "SortMergeJoin" not in capsys.readouterr().out
+
+
+def test_the_ledger_of_an_empty_warehouse_has_no_size(spark, scratch):
+    assert fits_broadcast(Warehouse(spark, scratch).ledger().select("snapshot_file"))
