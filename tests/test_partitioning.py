@@ -1,7 +1,8 @@
 import pytest
 from pyspark.sql import functions as F
 
-from petledger.operators.clean import distinct_lines, find_pet_ids
+from petledger.operators.clean import clean_lines, distinct_lines, find_pet_ids
+from petledger.operators.history import daily_lines, periods
 from petledger.operators.joins import estimated_bytes, fits_broadcast, keep_matching, known_rows, materialize
 from petledger.operators.merge import latest_by_load_order
 from petledger.plans import modeling
@@ -39,6 +40,17 @@ def test_lines_of_files_delivered_once_stay_in_place(spark):
     assert sorted(map(tuple, placed)) == [(n, n // 25) for n in range(100)]
 
 
+def test_lines_enter_the_history_where_they_are(spark):
+    later = FILE.replace("_08", "_16")
+    lines = materialize(clean_lines(frame(spark, [raw_line(FILE, n, n) for n in range(1, 41)] + [raw_line(later, 1, 7)] * 2).repartition(4)), "history-lines")
+    part = F.spark_partition_id().alias("part")
+    before = {(r["pet_id"], r["part"]) for r in lines.where(F.col("snapshot_file") == FILE).select("pet_id", part).collect()}
+    added = daily_lines(lines)
+    assert {(r["pet_id"], r["part"]) for r in added.where(F.col("snapshot_file") == FILE).select("pet_id", part).collect()} == before
+    last = {r["pet_id"]: r["snapshot_file"] for r in periods(added).collect()}
+    assert periods(added).count() == len(last) == 40 and [p for p, f in last.items() if f == later] == [pet(7)]
+
+
 def test_copies_are_dropped_whatever_their_numbers(spark):
     numbers = [-65, -1, 0, 63, 64, 2**40, None]
     once = [(name, n) for name in ("a", "b", None) for n in numbers]
