@@ -22,6 +22,11 @@ def test_spread_only_repartitions_under_split_scans(spark):
     assert spread(many, ["id"]) is many
 
 
+def test_a_large_table_is_not_shuffled_for_a_few_splits_more(spark):
+    large = spark.range(0, 10_000_000, numPartitions=spark.sparkContext.defaultParallelism - 1)
+    assert spread(large, ["id"]) is large
+
+
 def test_materialize_records_the_row_count_as_a_bound(spark):
     df = materialize(spark.range(0, 42).selectExpr("id", "cast(id as string) as s"), "bound-test")
     assert known_rows(df) == 42 and df.count() == 42
